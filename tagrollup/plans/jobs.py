@@ -6,15 +6,14 @@ output and writes it; none loops over days or channels on the driver.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas
 from ..functions import time
 from ..functions.time import DAY_US, Period
-from ..operators import filters, rollups, versions
+from ..operators import rollups, versions
+from ..session import checkpointed
 from ..sources import exports, feed, keyed, tags as tag_text
 
 
@@ -60,8 +59,6 @@ def load_tags(tag_lines: DataFrame, staged_path: str, quarantine_path: str,
     bad = tag_text.quarantine_tag_lines(tag_lines)
     if strict and bad.take(1):
         raise MalformedInputError("the tag feed holds lines with fewer than four fields")
-    from ..session import checkpointed
-
     staged = checkpointed(staged)
     tag_text.write_staged_tags(staged, staged_path)
     tag_quarantine_table(quarantine_path).upsert(bad)
@@ -119,16 +116,9 @@ def _day_rows_of(channel: str, period: Period):
 
 
 def _day_partitions(channel: str, period: Period) -> list[tuple[str, str]]:
-    from datetime import datetime, timezone
-
-    out = []
-    for i in range(1, period.day_count + 1):
-        end_us = period.start_us + i * DAY_US
-        if end_us > period.end_us:
-            break
-        day = datetime.fromtimestamp(end_us / 1e6, tz=timezone.utc).strftime("%Y-%m-%d")
-        out.append((channel, day))
-    return out
+    """Consolidation partitions of the range's day ends (from the calendar, not the data)."""
+    ends = (period.start_us + i * DAY_US for i in range(1, period.day_count + 1))
+    return [(channel, keyed.utc_day_text(us)) for us in ends if us <= period.end_us]
 
 
 def replace_daily(daily: DataFrame, tags: DataFrame, channel: str, period: Period, table_path: str) -> DataFrame:
@@ -165,7 +155,3 @@ def tag_value_history(spark: SparkSession, root: str, tag_value: str, tag_key: s
     return rows.select("period_end", "tag_value", "sum_value", "min_value", "max_value",
                        "sample_count").orderBy("period_end")
 
-
-def excluded(keys: Iterable[str] | None, values: Iterable[str] | None):
-    return (filters.EXCLUDED_TAG_KEYS if keys is None else tuple(keys),
-            filters.EXCLUDED_TAG_VALUES if values is None else tuple(values))

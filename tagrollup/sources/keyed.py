@@ -31,6 +31,13 @@ def utc_day(ts: Column) -> Column:
     return F.date_from_unix_date(floor_div(micros(ts), DAY_US).cast("int")).cast("string")
 
 
+def utc_day_text(epoch_us: int) -> str:
+    """The UTC calendar date of an epoch-microsecond instant, as ``utc_day`` renders it."""
+    from datetime import datetime, timezone
+
+    return datetime.fromtimestamp(epoch_us // 1_000_000, tz=timezone.utc).strftime("%Y-%m-%d")
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A Parquet table at ``path`` with a key and key-derived partition columns."""
