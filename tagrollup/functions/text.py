@@ -16,18 +16,37 @@ TRIM_CHARACTERS = "".join(chr(code) for code in range(0x21))
 
 
 def split_fields(line: Column) -> Column:
-    """Split at every comma, drop trailing empty fields, trim every field.
+    """Split at every comma and drop trailing empty fields; fields stay untrimmed.
 
-    An empty line, or one made only of commas, has no fields at all.
+    Trailing commas go first, so the last field left is non-empty before it
+    is trimmed (a lone space after the last comma stays a field).  An empty
+    line, or one made only of commas, has no fields at all.  Pick fields with
+    :func:`field`, which trims them; splitting at a single comma keeps
+    Java's fast path, and only the fields a job reads are trimmed.
     """
-    kept = F.regexp_replace(line, r",+\z", "")
-    parts = F.when(kept == "", F.array().cast("array<string>")).otherwise(F.split(kept, ",", -1))
-    return F.transform(parts, lambda field: F.btrim(field, F.lit(TRIM_CHARACTERS)))
+    kept = F.rtrim(line, F.lit(","))
+    return F.when(kept == "", F.array().cast("array<string>")).otherwise(F.split(kept, ",", -1))
+
+
+def split_once(line: Column) -> Column:
+    """The split fields as a generated column, computed once per line.
+
+    Catalyst copies a projected expression into every filter that uses it,
+    and filters share no subexpressions, so a split referenced by several
+    checks would run once per check.  A one-element ``explode`` is a
+    generator, which filters on its output cannot be pushed below.
+    """
+    return F.explode(F.array(split_fields(line)))
+
+
+def trim(text: Column) -> Column:
+    """Remove characters U+0000 to U+0020 from both ends."""
+    return F.btrim(text, F.lit(TRIM_CHARACTERS))
 
 
 def field(fields: Column, position: int) -> Column:
-    """The field at a 1-based position, or null when the line is shorter."""
-    return F.get(fields, position - 1)
+    """The trimmed field at a 1-based position, or null when the line is shorter."""
+    return trim(F.get(fields, position - 1))
 
 
 def strip_parentheses(text: Column) -> Column:

@@ -23,10 +23,14 @@ BAD_COUNT = "bad_count"
 REASONS = [TOO_FEW_FIELDS, BAD_EPOCH, BAD_NUMBER, BAD_COUNT]
 
 
-def _reason(fields: Column) -> Column:
-    epoch, total, maximum, minimum, count = (text.field(fields, i) for i in range(3, 8))
+FIELD_COUNT = 7
+_F = [f"_f{i}" for i in range(1, FIELD_COUNT + 1)]
+
+
+def _reason() -> Column:
+    source, channel, epoch, total, maximum, minimum, count = (F.col(c) for c in _F)
     return (
-        F.when(F.size(fields) < 7, F.lit(TOO_FEW_FIELDS))
+        F.when(F.col("_n") < FIELD_COUNT, F.lit(TOO_FEW_FIELDS))
         .when(~numbers.is_long_text(epoch), F.lit(BAD_EPOCH))
         .when(~(numbers.is_decimal_text(total) & numbers.is_decimal_text(maximum)
                 & numbers.is_decimal_text(minimum)), F.lit(BAD_NUMBER))
@@ -35,22 +39,31 @@ def _reason(fields: Column) -> Column:
 
 
 def classify_feed(feed: DataFrame) -> DataFrame:
-    """Attach the split fields and the quarantine reason (null when well-formed)."""
+    """Attach the trimmed fields, their count and the quarantine reason.
+
+    The line is split once and its seven fields trimmed in one projection;
+    a one-row generator then fixes them as columns, so that filters on the
+    reason (which Catalyst would otherwise copy down, split and all, into
+    every check) read the fields instead of splitting the line again.
+    """
     fields = text.split_fields(F.col("line"))
-    return feed.withColumn("_fields", fields).withColumn("reason", _reason(F.col("_fields")))
+    pieces = [F.size(fields).alias("_n"), *[text.field(fields, i + 1).alias(c) for i, c in enumerate(_F)]]
+    split = feed.select("*", *pieces)
+    fixed = split.select(*feed.columns, F.inline(F.array(F.struct("_n", *_F))))
+    return fixed.withColumn("reason", _reason())
 
 
 def _typed(classified: DataFrame) -> DataFrame:
-    fields = F.col("_fields")
+    f = {i + 1: F.col(c) for i, c in enumerate(_F)}
     return classified.where(F.col("reason").isNull()).select(
         "line_id", "file_name", "received_at", "line_no",
-        text.field(fields, 1).alias("source"),
-        text.field(fields, 2).alias("channel"),
-        time.epoch_ms_to_timestamp(numbers.to_long(text.field(fields, 3))).alias("date"),
-        numbers.to_double(text.field(fields, 4)).alias("sum_value"),
-        numbers.to_double(text.field(fields, 6)).alias("min_value"),
-        numbers.to_double(text.field(fields, 5)).alias("max_value"),
-        numbers.to_int(text.field(fields, 7)).cast("long").alias("sample_count"),
+        f[1].alias("source"),
+        f[2].alias("channel"),
+        time.epoch_ms_to_timestamp(numbers.to_long(f[3])).alias("date"),
+        numbers.to_double(f[4]).alias("sum_value"),
+        numbers.to_double(f[6]).alias("min_value"),
+        numbers.to_double(f[5]).alias("max_value"),
+        numbers.to_int(f[7]).cast("long").alias("sample_count"),
     )
 
 
@@ -78,11 +91,10 @@ def parse_outcomes(feed: DataFrame) -> DataFrame:
     source and date (null when malformed)."""
     classified = classify_feed(feed)
     ok = F.col("reason").isNull()
-    fields = F.col("_fields")
     return classified.select(
         "line_id", "file_name", "received_at", "line_no", "line", "reason",
-        F.when(ok, text.field(fields, 1)).alias("source"),
-        F.when(ok, time.epoch_ms_to_timestamp(numbers.to_long(text.field(fields, 3)))).alias("date"),
+        F.when(ok, F.col("_f1")).alias("source"),
+        F.when(ok, time.epoch_ms_to_timestamp(numbers.to_long(F.col("_f3")))).alias("date"),
     )
 
 

@@ -17,7 +17,7 @@ from ..functions import text
 
 
 def _with_fields(tag_feed: DataFrame) -> DataFrame:
-    return tag_feed.withColumn("_fields", text.split_fields(F.col("line")))
+    return tag_feed.select("*", text.split_once(F.col("line")).alias("_fields"))
 
 
 def _tag_columns(fields):
