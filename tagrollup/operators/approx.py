@@ -53,28 +53,6 @@ def approx_daily_sum_quantiles(daily: DataFrame, tags: DataFrame, channel: str,
             .select("tag_value", "facts", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90")))
 
 
-def _misra_gries(batches: Iterator[pd.DataFrame], counters: int) -> Iterator[pd.DataFrame]:
-    """Misra-Gries summary of one partition's sources.
-
-    Keeps at most ``counters`` candidates; every count is an underestimate by
-    at most ``seen / (counters + 1)``.  Each Arrow batch is counted with one
-    vectorised ``value_counts`` and folded into the summary.
-    """
-    summary = pd.Series(dtype="int64")
-    seen = 0
-    for batch in batches:
-        if batch.empty:
-            continue
-        seen += len(batch)
-        summary = summary.add(batch["source"].value_counts(dropna=False), fill_value=0).astype("int64")
-        if len(summary) > counters:
-            cut = summary.nlargest(counters + 1).iloc[-1]
-            summary = summary[summary > cut] - cut
-    frame = pd.DataFrame({"source": summary.index.astype(object), "lines": summary.values.astype("int64")})
-    frame["seen"] = 0
-    yield pd.concat([frame, pd.DataFrame({"source": [None], "lines": [0], "seen": [seen]})], ignore_index=True)
-
-
 def approx_heavy_sources(parsed: DataFrame, threshold: float = 0.01, counters: int = 400) -> DataFrame:
     """Sources sending more than ``threshold`` of all lines, from one pass.
 
@@ -84,8 +62,31 @@ def approx_heavy_sources(parsed: DataFrame, threshold: float = 0.01, counters: i
     threshold is found, and with 400 counters no source below half the
     threshold can pass.
     """
+    def misra_gries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Misra-Gries summary of one partition's sources.
+
+        Keeps at most ``counters`` candidates; every count is an underestimate
+        by at most ``seen / (counters + 1)``.  Each Arrow batch is counted with
+        one vectorised ``value_counts`` and folded into the summary.  Defined
+        here so that it is shipped to the Python workers by value.
+        """
+        summary = pd.Series(dtype="int64")
+        seen = 0
+        for batch in batches:
+            if batch.empty:
+                continue
+            seen += len(batch)
+            summary = summary.add(batch["source"].value_counts(dropna=False), fill_value=0).astype("int64")
+            if len(summary) > counters:
+                cut = summary.nlargest(counters + 1).iloc[-1]
+                summary = summary[summary > cut] - cut
+        frame = pd.DataFrame({"source": summary.index.astype(object), "lines": summary.values.astype("int64")})
+        frame["seen"] = 0
+        yield pd.concat([frame, pd.DataFrame({"source": [None], "lines": [0], "seen": [seen]})],
+                        ignore_index=True)
+
     sources = parsed.select(F.col("source").cast("string").alias("source"))
-    summaries = sources.mapInPandas(lambda it: _misra_gries(it, counters), SUMMARY_SCHEMA)
+    summaries = sources.mapInPandas(misra_gries, SUMMARY_SCHEMA)
     merged = summaries.groupBy("source").agg(F.sum("lines").alias("lines"), F.sum("seen").alias("seen"))
     merged = checkpointed(merged)
     total = merged.select(F.sum("seen").cast("double")).scalar()
