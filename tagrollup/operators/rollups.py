@@ -100,24 +100,32 @@ def with_local_month(daily: DataFrame, year: int) -> DataFrame:
     A month runs from the local midnight opening its first day to the one
     after its last day, open at the start and closed at the end, so the
     month is decided by the local date just before the stamp.  Summaries
-    outside ``year`` are dropped.
+    outside ``year`` are dropped.  ``month_first`` is the month's first day;
+    :func:`with_month_bounds` turns it into the month's instants.
     """
-    local_date = time.cet_period_date(F.col("date"))
-    month_first = F.trunc(local_date, "month")
-    return (daily.withColumn("_month_first", month_first)
-            .where(F.year("_month_first") == F.lit(year))
-            .withColumn("month", F.date_format("_month_first", "yyyy-MM"))
-            .withColumn("period_start", time.from_micros(time.cet_midnight_us(F.col("_month_first"))))
-            .withColumn("period_end", time.from_micros(time.cet_midnight_us(F.add_months("_month_first", 1))))
-            .drop("_month_first"))
+    month_first = F.trunc(time.cet_period_date(F.col("date")), "month")
+    return (daily.withColumn("month_first", month_first)
+            .where(F.year("month_first") == F.lit(year)))
+
+
+def with_month_bounds(rows: DataFrame) -> DataFrame:
+    """Add ``month`` ('yyyy-MM') and the local-midnight bounds from ``month_first``.
+
+    Applied after aggregating, so the calendar arithmetic runs once per
+    group rather than once per summary.
+    """
+    first = F.col("month_first")
+    return (rows.withColumn("month", F.date_format(first, "yyyy-MM"))
+            .withColumn("period_start", time.from_micros(time.cet_midnight_us(first)))
+            .withColumn("period_end", time.from_micros(time.cet_midnight_us(F.add_months(first, 1))))
+            .drop("month_first"))
 
 
 def series_monthly_summaries(daily: DataFrame, year: int) -> DataFrame:
     """Every series per local calendar month of a year, every stamp counted."""
-    monthly = with_local_month(daily, year)
-    return (monthly.groupBy(*SERIES, "month", "period_start", "period_end").agg(*merge_columns())
-            .select(*SERIES, "month", "period_start", "period_end",
-                    "sum_value", "min_value", "max_value", "sample_count"))
+    merged = with_local_month(daily, year).groupBy(*SERIES, "month_first").agg(*merge_columns())
+    return with_month_bounds(merged).select(*SERIES, "month", "period_start", "period_end",
+                                            "sum_value", "min_value", "max_value", "sample_count")
 
 
 def rollup_tags_monthly(daily: DataFrame, tags: DataFrame, year: int,
@@ -127,10 +135,10 @@ def rollup_tags_monthly(daily: DataFrame, tags: DataFrame, year: int,
 
     Each series is merged per month first, then joined to its tags.
     """
-    per_series = series_monthly_summaries(daily, year)
+    per_series = with_local_month(daily, year).groupBy(*SERIES, "month_first").agg(*merge_columns())
     joined = joins.join_tags(per_series, clean_tags(tags, excluded_keys, excluded_values))
-    merged = joined.groupBy("month", "tag_key", "tag_value", "channel", "period_start", "period_end").agg(*merge_columns())
-    return merged.select("month", *CONSOLIDATION_COLUMNS)
+    merged = joined.groupBy("month_first", "tag_key", "tag_value", "channel").agg(*merge_columns())
+    return with_month_bounds(merged).select("month", *CONSOLIDATION_COLUMNS)
 
 
 def local_day_facts(daily: DataFrame, year: int) -> DataFrame:

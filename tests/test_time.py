@@ -54,7 +54,7 @@ def test_local_months_and_days(spark):
     )]
     daily = spark.createDataFrame(rows, schemas.DAILY)
     months = {r["date"].replace(tzinfo=timezone.utc): r["month"]
-              for r in rollups.with_local_month(daily, 2025).collect()}
+              for r in rollups.with_month_bounds(rollups.with_local_month(daily, 2025)).collect()}
     assert months[utc("2025-10-31T23:00:00+00:00")] == "2025-10"
     assert months[utc("2025-10-01T00:00:00+02:00")] == "2025-09"
     days = rollups.local_day_facts(daily, 2025).collect()
