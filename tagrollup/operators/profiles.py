@@ -142,6 +142,14 @@ def feed_lines_per_source(parsed: DataFrame) -> DataFrame:
     return counts.withColumn("share", F.col("lines") / total)
 
 
+def quarantine_reasons_per_file(quarantined: DataFrame) -> DataFrame:
+    """Malformed feed lines per upload file and reason, with the span of line numbers."""
+    return quarantined.groupBy("file_name", "reason").agg(
+        F.count(F.lit(1)).cast("long").alias("lines"),
+        F.min("line_no").alias("first_line_no"),
+        F.max("line_no").alias("last_line_no"))
+
+
 def feed_file_summary(classified: DataFrame) -> DataFrame:
     """Per upload file: arrival, lines, malformed lines, sources and date span.
 

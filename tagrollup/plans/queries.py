@@ -37,6 +37,11 @@ def quarantine_feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.quarantine_feed_lines(lines)
 
 
+def quarantine_reasons_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    (lines,) = _inputs(spark, tables_dir, "feed_lines")
+    return profiles.quarantine_reasons_per_file(feed.quarantine_feed_lines(lines))
+
+
 def latest_feed_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     (lines,) = _inputs(spark, tables_dir, "feed_lines")
     latest = versions.latest_versions(feed.read_measurements(lines))

@@ -122,6 +122,10 @@ SELECT line_id, file_name, received_at, line_no, source, channel, date,
 QUARANTINE_FEED_LINES_SQL = f"""WITH {FEED_CTE}
 SELECT line_id, file_name, line_no, line, reason FROM feed_checked WHERE reason IS NOT NULL"""
 
+QUARANTINE_REASONS_PER_FILE_SQL = f"""WITH {FEED_CTE}
+SELECT file_name, reason, count(*) AS lines, min(line_no) AS first_line_no, max(line_no) AS last_line_no
+FROM feed_checked WHERE reason IS NOT NULL GROUP BY file_name, reason"""
+
 LATEST_FEED_FACTS_SQL = f"""WITH {FEED_CTE}
 SELECT source, channel, date, sum_value, min_value, max_value, sample_count, line_id, received_at FROM latest"""
 

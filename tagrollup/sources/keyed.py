@@ -83,11 +83,11 @@ class KeyedTable:
     def _partition_key(self) -> Column:
         return F.concat_ws("\u0001", *[F.col(n).cast("string") for n in self.partition_names])
 
-    def _touched(self, rows: DataFrame) -> list[tuple[str, ...]]:
+    def touched_partitions(self, rows: DataFrame) -> list[tuple[str, ...]]:
         # Partition values only: bounded by channels times days, never by rows.
         return [tuple(r) for r in rows.select(*self.partition_names).distinct().collect()]
 
-    def _restrict(self, stored: DataFrame, touched: list[tuple[str, ...]]) -> DataFrame:
+    def restrict_to(self, stored: DataFrame, touched: list[tuple[str, ...]]) -> DataFrame:
         keys = ["\u0001".join(v) for v in touched]
         return stored.where(self._partition_key().isin(keys))
 
@@ -122,18 +122,18 @@ class KeyedTable:
         """
         spark = batch.sparkSession
         staged = checkpointed(self.with_partitions(batch))
-        touched = sorted(set(self._touched(staged)) | set(scope_partitions or []))
+        touched = sorted(set(self.touched_partitions(staged)) | set(scope_partitions or []))
         if not self.exists(spark):
             if staged.take(1):
                 self._write(staged, "append")
             return staged.select(*self.columns)
-        stored = self._restrict(self.read_partitioned(spark), touched)
-        existing = set(self._touched(stored))
+        stored = self.restrict_to(self.read_partitioned(spark), touched)
+        existing = set(self.touched_partitions(stored))
         kept = stored.join(staged.select(*self.key), list(self.key), "left_anti")
         if scope is not None:
             kept = kept.where(~F.coalesce(scope, F.lit(False)))
         merged = checkpointed(kept.unionByName(staged))
-        remaining = set(self._touched(merged))
+        remaining = set(self.touched_partitions(merged))
         self._write(merged, "overwrite")
         for values in sorted(existing - remaining):
             self._clear(spark, values)
