@@ -60,3 +60,16 @@ def test_local_months_and_days(spark):
     days = rollups.local_day_facts(daily, 2025).collect()
     hours = sorted((r["date"] - r["period_start"]).total_seconds() / 3600 for r in days)
     assert hours == [23.0, 24.0, 24.0, 24.0, 25.0]
+
+
+def test_day_calendar_lists_day_ends_and_overshoots_a_partial_day(spark):
+    from tagrollup.functions.time import Period
+    from tagrollup.operators.calendar import day_calendar
+
+    april = day_calendar(spark, Period.parse("2016-04-01T00:00+02:00", "2016-05-01T00:00+02:00")).collect()
+    assert len(april) == 30
+    assert april[0]["label"] == "2016-04-02T00:00:00.000+02:00"
+    assert april[-1]["label"] == "2016-05-01T00:00:00.000+02:00"
+    partial = day_calendar(spark, Period.parse("2016-04-01T00:00+02:00", "2016-04-02T12:00+02:00")).collect()
+    assert [r["label"] for r in partial] == ["2016-04-02T00:00:00.000+02:00", "2016-04-03T00:00:00.000+02:00"]
+    assert day_calendar(spark, Period.parse("2016-04-01T00:00+02:00", "2016-04-01T00:00+02:00")).count() == 0
