@@ -26,8 +26,20 @@ def is_int_text(text: Column) -> Column:
     return F.coalesce(text.rlike(INTEGER_PATTERN) & text.try_cast("int").isNotNull(), F.lit(False))
 
 
+# Spellings of NaN and Infinity the grammar accepts.
+SPECIAL_DECIMALS = ["NaN", "+NaN", "-NaN", "Infinity", "+Infinity", "-Infinity"]
+
+
 def is_decimal_text(text: Column) -> Column:
-    return F.coalesce(text.rlike(DECIMAL_PATTERN) & text.try_cast("double").isNotNull(), F.lit(False))
+    """A decimal number with optional sign, point and exponent, or NaN or Infinity.
+
+    Java's parser, behind ``try_cast``, accepts exactly that grammar once the
+    text holds only digits, points, signs and exponent letters; what else it
+    would take (``1d``, hex, ``inf``) holds other characters.  So a
+    character check plus the cast replaces a regular expression.
+    """
+    plain = F.translate(text, "0123456789.eE+-", "") == F.lit("")
+    return F.coalesce((plain | text.isin(SPECIAL_DECIMALS)) & text.try_cast("double").isNotNull(), F.lit(False))
 
 
 def to_long(text: Column) -> Column:

@@ -100,3 +100,20 @@ def test_tuple_rows_print_numbers_as_java(spark):
                                "k string, v string, s double, mn double, mx double, c long")
     line = df.select(text.format_tuple_row(*[F.col(c) for c in df.columns])).first()[0]
     assert line == "(k,v,1.0E7,NaN,null,4294967294)"
+
+
+def test_number_grammar(spark):
+    from tagrollup.functions import numbers
+
+    cases = {
+        "1": True, "-2.5": True, "+3.": True, ".5": True, "1e5": True, "1.5E-3": True, "NaN": True,
+        "-Infinity": True, "+NaN": True, "1d": False, "1f": False, "0x1p3": False, "inf": False,
+        "nan": False, "1e": False, ".": False, "": False, "1,5": False, "1 5": False, "--1": False, "e5": False,
+    }
+    df = spark.createDataFrame([(k,) for k in cases], "t string")
+    got = {r["t"]: r["ok"] for r in df.select("t", numbers.is_decimal_text(F.col("t")).alias("ok")).collect()}
+    assert got == cases
+    ints = {"96": True, "+7": True, "-0": True, "96.0": False, "2147483648": False, "3000000000": False, "": False}
+    df = spark.createDataFrame([(k,) for k in ints], "t string")
+    got = {r["t"]: r["ok"] for r in df.select("t", numbers.is_int_text(F.col("t")).alias("ok")).collect()}
+    assert got == ints
