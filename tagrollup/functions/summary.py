@@ -12,12 +12,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def merge_columns(prefix: str = "") -> list[Column]:
+def merge_columns(weight: str | None = None) -> list[Column]:
+    """The four merges; with ``weight``, each row counts that many times.
+
+    A weight stands for identical copies of a row: sums and counts scale
+    by it, while the least minimum and greatest maximum do not change.
+    """
+    total = F.col("sum_value") if weight is None else F.col("sum_value") * F.col(weight)
+    count = F.col("sample_count") if weight is None else F.col("sample_count") * F.col(weight)
     return [
-        F.sum(f"{prefix}sum_value").alias("sum_value"),
-        F.min(f"{prefix}min_value").alias("min_value"),
-        F.max(f"{prefix}max_value").alias("max_value"),
-        F.sum(f"{prefix}sample_count").cast("long").alias("sample_count"),
+        F.sum(total).alias("sum_value"),
+        F.min("min_value").alias("min_value"),
+        F.max("max_value").alias("max_value"),
+        F.sum(count).cast("long").alias("sample_count"),
     ]
 
 

@@ -20,13 +20,36 @@ def join_tags(summaries: DataFrame, tags: DataFrame) -> DataFrame:
     return summaries.join(tags.select(*SERIES, "tag_key", "tag_value"), SERIES, "inner")
 
 
+def weighted_tags(tags: DataFrame) -> DataFrame:
+    """Distinct tag rows with the number of copies of each (``copies``).
+
+    Joining summaries to these instead of to every copy gives the same
+    merges (sums and counts scaled by ``copies``) without repeating a
+    summary once per copy, so a tag row copied a million times costs one
+    joined row, not a million.
+    """
+    return tags.groupBy(*SERIES, "tag_key", "tag_value").agg(F.count(F.lit(1)).cast("long").alias("copies"))
+
+
+def join_weighted_tags(summaries: DataFrame, tags: DataFrame) -> DataFrame:
+    """Pair each summary with each distinct tag row of its series, carrying ``copies``."""
+    return summaries.join(weighted_tags(tags.select(*SERIES, "tag_key", "tag_value")), SERIES, "inner")
+
+
 def tag_pairs(tags: DataFrame, first_key: str, second_key: str,
               first_name: str, second_name: str) -> DataFrame:
-    """Per series, every pair of a ``first_key`` tag row and a ``second_key`` tag row.
+    """Per series, each pair of a ``first_key`` value and a ``second_key`` value.
 
-    The pairing is confined to one series, so it grows with the tags of a
-    series, not with the data.  Repeated rows multiply, as they do in rollups.
+    Copies are counted before pairing, so each distinct pair appears once
+    with ``copies`` = copies of the first times copies of the second: the
+    number of row pairs that repeated tags would multiply into, without
+    emitting them.
     """
-    first = tags.where(F.col("tag_key") == first_key).select(*SERIES, F.col("tag_value").alias(first_name))
-    second = tags.where(F.col("tag_key") == second_key).select(*SERIES, F.col("tag_value").alias(second_name))
-    return first.join(second, SERIES, "inner")
+    def side(key: str, name: str) -> DataFrame:
+        return (tags.where(F.col("tag_key") == key)
+                .groupBy(*SERIES, F.col("tag_value").alias(name))
+                .agg(F.count(F.lit(1)).cast("long").alias(f"{name}_copies")))
+
+    pairs = side(first_key, first_name).join(side(second_key, second_name), SERIES, "inner")
+    return pairs.select(*SERIES, first_name, second_name,
+                        (F.col(f"{first_name}_copies") * F.col(f"{second_name}_copies")).alias("copies"))

@@ -126,11 +126,13 @@ def series_per_tag_value(daily: DataFrame, tags: DataFrame, channel: str, period
     """Series behind each tag value of a range, and the tag rows that multiply them."""
     from .rollups import clean_tags
 
+    from .joins import weighted_tags
+
     active = filters.scan_daily(daily, channel, period).select(*SERIES).distinct()
-    matched = clean_tags(tags).join(active, SERIES, "left_semi")
+    matched = weighted_tags(clean_tags(tags)).join(active, SERIES, "left_semi")
     return matched.groupBy("tag_key", "tag_value", "channel").agg(
         F.countDistinct("source").cast("long").alias("series"),
-        F.count(F.lit(1)).cast("long").alias("tag_rows"))
+        F.sum("copies").cast("long").alias("tag_rows"))
 
 
 # ---------------------------------------------------------------- feed

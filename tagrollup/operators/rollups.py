@@ -1,7 +1,9 @@
 """Consolidation: merging summaries per series, per tag value, per day and per period.
 
 Every rollup is one declarative plan: filter, join to the tags of each
-series, group.  All four merges are decomposable, so Spark aggregates
+series, group.  Tags are joined as distinct rows with their number of
+copies, which scales sums and counts, so repeated tag rows never repeat the
+summaries they join.  All four merges are decomposable, so Spark aggregates
 partially before each shuffle and a popular tag value never lands in one
 task with all its rows.  Range rollups merge each series first (eager
 aggregation), which shrinks the facts before the tag join fans them out; a
@@ -51,8 +53,9 @@ def tagged_facts(daily: DataFrame, tags: DataFrame, channel: str, period: Period
 
 
 def _daily_rollup(facts: DataFrame, tags: DataFrame) -> DataFrame:
-    joined = joins.join_tags(facts, tags)
-    merged = joined.groupBy("tag_key", "tag_value", "channel", F.col("date").alias("period_end")).agg(*merge_columns())
+    joined = joins.join_weighted_tags(facts, tags)
+    merged = joined.groupBy("tag_key", "tag_value", "channel", F.col("date").alias("period_end")).agg(
+        *merge_columns("copies"))
     return merged.withColumn("period_start", time.day_start(F.col("period_end"))).select(*CONSOLIDATION_COLUMNS)
 
 
@@ -75,8 +78,8 @@ def rollup_tags_period(daily: DataFrame, tags: DataFrame, channel: str, period:
                        excluded_values: Iterable[str] = filters.EXCLUDED_TAG_VALUES) -> DataFrame:
     """One summary per tag value and channel over the whole range, every stamp included."""
     per_series = rollup_series_period(daily, channel, period)
-    joined = joins.join_tags(per_series, clean_tags(tags, excluded_keys, excluded_values))
-    merged = joined.groupBy("tag_key", "tag_value", "channel").agg(*merge_columns())
+    joined = joins.join_weighted_tags(per_series, clean_tags(tags, excluded_keys, excluded_values))
+    merged = joined.groupBy("tag_key", "tag_value", "channel").agg(*merge_columns("copies"))
     return (merged.withColumn("period_start", period.start_literal())
             .withColumn("period_end", period.end_literal())
             .select(*CONSOLIDATION_COLUMNS))
@@ -89,7 +92,7 @@ def rollup_tag_pairs(daily: DataFrame, tags: DataFrame, channel: str, period: Pe
     per_series = rollup_series_period(daily, channel, period)
     pairs = joins.tag_pairs(tags, first_key, second_key, first_name, second_name)
     joined = per_series.join(pairs, SERIES, "inner")
-    return joined.groupBy(first_name, second_name, "channel").agg(*merge_columns())
+    return joined.groupBy(first_name, second_name, "channel").agg(*merge_columns("copies"))
 
 
 # ------------------------------------------------------------ local calendar periods
@@ -136,8 +139,8 @@ def rollup_tags_monthly(daily: DataFrame, tags: DataFrame, year: int,
     Each series is merged per month first, then joined to its tags.
     """
     per_series = with_local_month(daily, year).groupBy(*SERIES, "month_first").agg(*merge_columns())
-    joined = joins.join_tags(per_series, clean_tags(tags, excluded_keys, excluded_values))
-    merged = joined.groupBy("month_first", "tag_key", "tag_value", "channel").agg(*merge_columns())
+    joined = joins.join_weighted_tags(per_series, clean_tags(tags, excluded_keys, excluded_values))
+    merged = joined.groupBy("month_first", "tag_key", "tag_value", "channel").agg(*merge_columns("copies"))
     return with_month_bounds(merged).select("month", *CONSOLIDATION_COLUMNS)
 
 
@@ -160,7 +163,7 @@ def rollup_tags_local_days(daily: DataFrame, tags: DataFrame, year: int,
                            excluded_values: Iterable[str] = filters.EXCLUDED_TAG_VALUES) -> DataFrame:
     """Every channel per tag value and local day of a year, in one pass."""
     facts = local_day_facts(daily, year)
-    joined = joins.join_tags(facts, clean_tags(tags, excluded_keys, excluded_values))
+    joined = joins.join_weighted_tags(facts, clean_tags(tags, excluded_keys, excluded_values))
     merged = joined.groupBy("tag_key", "tag_value", "channel", "period_start",
-                            F.col("date").alias("period_end")).agg(*merge_columns())
+                            F.col("date").alias("period_end")).agg(*merge_columns("copies"))
     return merged.select(*CONSOLIDATION_COLUMNS)

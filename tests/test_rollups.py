@@ -133,3 +133,19 @@ def test_empty_range_gives_nothing(spark, golden):
     assert rollups.rollup_tags_daily(daily, tag_rows, "GDT", same).count() == 0
     assert rollups.rollup_tags_period(daily, tag_rows, "GDT", same).count() == 0
     assert same.day_count == 0
+
+
+def test_a_tag_copied_many_times_counts_every_copy_without_repeating_facts(spark):
+    rows = [("s", "GDT", utc("2016-04-%02dT00:00:00+02:00" % d), 1.5, 0.5, 1.0, 3) for d in range(2, 12)]
+    daily = spark.createDataFrame(rows, schemas.DAILY)
+    # Made-up tags: one row copied a thousand times next to a single row.
+    tag_rows = spark.createDataFrame([("s", "GDT", "zipCode", "1")] * 1000 + [("s", "GDT", "city", "A")], schemas.TAGS)
+    got = {r["tag_key"]: r for r in rollups.rollup_tags_period(daily, tag_rows, "GDT", PERIOD).collect()}
+    assert got["zipCode"]["sum_value"] == pytest.approx(15.0 * 1000)
+    assert got["zipCode"]["sample_count"] == 30 * 1000
+    assert got["city"]["sample_count"] == 30
+    days = rollups.rollup_tags_daily(daily, tag_rows, "GDT", PERIOD).where("tag_key = 'zipCode'").collect()
+    assert len(days) == 10 and {r["sample_count"] for r in days} == {3000}
+    pairs = rollups.rollup_tag_pairs(daily, tag_rows.unionByName(
+        spark.createDataFrame([("s", "GDT", "segment", "x")] * 3, schemas.TAGS)), "GDT", PERIOD).first()
+    assert pairs["sample_count"] == 30 * 1000 * 3
