@@ -115,10 +115,10 @@ def _day_rows_of(channel: str, period: Period):
             & (time.micros(F.col("period_start")) == end_us - F.lit(DAY_US)))
 
 
-def _day_partitions(channel: str, period: Period) -> list[tuple[str, str]]:
+def _day_partitions(period: Period) -> list[tuple[str]]:
     """Consolidation partitions of the range's day ends (from the calendar, not the data)."""
     ends = (period.start_us + i * DAY_US for i in range(1, period.day_count + 1))
-    return [(channel, keyed.utc_day_text(us)) for us in ends if us <= period.end_us]
+    return keyed.day_partitions([us for us in ends if us <= period.end_us])
 
 
 def replace_daily(daily: DataFrame, tags: DataFrame, channel: str, period: Period, table_path: str) -> DataFrame:
@@ -130,7 +130,7 @@ def replace_daily(daily: DataFrame, tags: DataFrame, channel: str, period: Perio
     cons = rollups.rollup_tags_daily(daily, tags, channel, period)
     table = keyed.consolidation_table(table_path)
     return table.replace(cons, scope=_day_rows_of(channel, period),
-                         scope_partitions=_day_partitions(channel, period))
+                         scope_partitions=_day_partitions(period))
 
 
 def consolidate_from_feed(feed_lines: DataFrame, tags: DataFrame, channel: str, period: Period,

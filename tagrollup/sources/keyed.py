@@ -46,6 +46,7 @@ class KeyedTable:
     schema: T.StructType
     key: tuple[str, ...]
     partitions: tuple[tuple[str, Callable[[], Column]], ...]
+    sort: tuple[str, ...] = ()
 
     @property
     def partition_names(self) -> list[str]:
@@ -92,9 +93,14 @@ class KeyedTable:
         return stored.where(self._partition_key().isin(keys))
 
     def _write(self, rows: DataFrame, mode: str) -> None:
-        (rows.select(*self.columns, *[n for n in self.partition_names if n not in self.columns])
-         .hint("rebalance", *self.partition_names)
-         .write.mode(mode).option("partitionOverwriteMode", "dynamic")
+        # Rebalance lets adaptive execution split a large partition over several
+        # files; sorting inside each file keeps row groups narrow on the sort
+        # columns, so filters on them skip row groups through their statistics.
+        out = (rows.select(*self.columns, *[n for n in self.partition_names if n not in self.columns])
+               .hint("rebalance", *self.partition_names))
+        if self.sort:
+            out = out.sortWithinPartitions(*self.partition_names, *self.sort)
+        (out.write.mode(mode).option("partitionOverwriteMode", "dynamic")
          .partitionBy(*self.partition_names).parquet(self.path))
 
     def _clear(self, spark: SparkSession, values: tuple[str, ...]) -> None:
@@ -141,19 +147,30 @@ class KeyedTable:
 
 
 def daily_store(path: str) -> KeyedTable:
-    """The daily store keyed by (source, channel, date), partitioned by channel and UTC day."""
+    """The daily store keyed by (source, channel, date).
+
+    Partitioned by the UTC day of ``date`` and sorted by channel and source
+    inside each day: a load rewrites only the days it touches, and a
+    one-channel scan skips other channels' row groups.
+    """
     return KeyedTable(path, schemas.DAILY, tuple(schemas.DAILY_KEY),
-                      (("channel", lambda: F.col("channel")), ("day", lambda: utc_day(F.col("date")))))
+                      (("day", lambda: utc_day(F.col("date"))),), ("channel", "source", "date"))
 
 
 def consolidation_table(path: str) -> KeyedTable:
     """Day and range consolidations keyed by tag, channel and both bounds.
 
-    Partitioned by channel and the UTC day of ``period_end``; a range row and
-    the day row sharing its end share a partition but never a key.
+    Partitioned by the UTC day of ``period_end`` and sorted by channel and
+    tag inside each day; a range row and the day row sharing its end share a
+    partition but never a key.
     """
     return KeyedTable(path, schemas.CONSOLIDATION, tuple(schemas.CONSOLIDATION_KEY),
-                      (("channel", lambda: F.col("channel")), ("end_day", lambda: utc_day(F.col("period_end")))))
+                      (("end_day", lambda: utc_day(F.col("period_end"))),), ("channel", "tag_key", "tag_value"))
+
+
+def day_partitions(days_us: list[int]) -> list[tuple[str]]:
+    """Partition values of the keyed tables for instants given in epoch microseconds."""
+    return sorted({(utc_day_text(us),) for us in days_us})
 
 
 def keyed_rows(path: str, schema: T.StructType, key: list[str], bucket_column: str,

@@ -83,7 +83,7 @@ def consolidation_batch(tags: DataFrame, channel: str, period: Period, facts_pat
         current = facts.restrict_to(facts.read_partitioned(spark), touched).select(*facts.columns)
         current = current.where(time.micros(F.col("date")).isin(days_us))
         new_rows = checkpointed(rollups.rollup_tags_daily(current, tags, channel, period))
-        partitions = [(channel, keyed.utc_day_text(us)) for us in days_us]
+        partitions = keyed.day_partitions(days_us)
         old_rows = (table.restrict_to(table.read_partitioned(spark), partitions)
                     .where(_day_scope(channel, days_us)).select(*table.columns))
         folder = common.batch_folder(changelog_path, batch_id)

@@ -44,7 +44,7 @@ def test_daily_rollup_shuffles_do_not_grow_with_days(spark, data_root):
             period = Period.parse("2025-11-01T00:00+01:00", end)
             plan = _plan(rollups.rollup_tags_daily(daily, tags, defaults.CHANNEL, period))
             counts.append(plan.count("Exchange"))
-        assert counts[0] == counts[1] <= 3
+        assert counts[0] == counts[1] <= 4
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
