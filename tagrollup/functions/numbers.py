@@ -42,6 +42,22 @@ def is_decimal_text(text: Column) -> Column:
     return F.coalesce((plain | text.isin(SPECIAL_DECIMALS)) & text.try_cast("double").isNotNull(), F.lit(False))
 
 
+def strict_long(text: Column) -> Column:
+    """The 64-bit integer a text holds, or null when it breaks the grammar or overflows."""
+    return F.when(F.coalesce(text.rlike(INTEGER_PATTERN), F.lit(False)), text.try_cast("bigint"))
+
+
+def strict_int(text: Column) -> Column:
+    """The 32-bit integer a text holds, or null when it breaks the grammar or overflows."""
+    return F.when(F.coalesce(text.rlike(INTEGER_PATTERN), F.lit(False)), text.try_cast("int"))
+
+
+def strict_double(text: Column) -> Column:
+    """The decimal number a text holds (NaN and Infinity included), or null otherwise."""
+    plain = F.translate(text, "0123456789.eE+-", "") == F.lit("")
+    return F.when(F.coalesce(plain | text.isin(SPECIAL_DECIMALS), F.lit(False)), text.try_cast("double"))
+
+
 def to_long(text: Column) -> Column:
     return text.try_cast("bigint")
 

@@ -24,46 +24,54 @@ REASONS = [TOO_FEW_FIELDS, BAD_EPOCH, BAD_NUMBER, BAD_COUNT]
 
 
 FIELD_COUNT = 7
-_F = [f"_f{i}" for i in range(1, FIELD_COUNT + 1)]
+_VALUES = ["_n", "_source", "_channel", "_epoch", "_sum", "_max", "_min", "_count"]
 
 
 def _reason() -> Column:
-    source, channel, epoch, total, maximum, minimum, count = (F.col(c) for c in _F)
     return (
         F.when(F.col("_n") < FIELD_COUNT, F.lit(TOO_FEW_FIELDS))
-        .when(~numbers.is_long_text(epoch), F.lit(BAD_EPOCH))
-        .when(~(numbers.is_decimal_text(total) & numbers.is_decimal_text(maximum)
-                & numbers.is_decimal_text(minimum)), F.lit(BAD_NUMBER))
-        .when(~numbers.is_int_text(count), F.lit(BAD_COUNT))
+        .when(F.col("_epoch").isNull(), F.lit(BAD_EPOCH))
+        .when(F.col("_sum").isNull() | F.col("_max").isNull() | F.col("_min").isNull(), F.lit(BAD_NUMBER))
+        .when(F.col("_count").isNull(), F.lit(BAD_COUNT))
     )
 
 
 def classify_feed(feed: DataFrame) -> DataFrame:
-    """Attach the trimmed fields, their count and the quarantine reason.
+    """Attach the line's typed fields, their count and the quarantine reason.
 
-    The line is split once and its seven fields trimmed in one projection;
-    a one-row generator then fixes them as columns, so that filters on the
-    reason (which Catalyst would otherwise copy down, split and all, into
-    every check) read the fields instead of splitting the line again.
+    The line is split once and its fields are trimmed and strictly cast in
+    one projection, where Spark shares the common work.  A one-row generator
+    then fixes the results as columns, so filters on the reason (which
+    Catalyst would otherwise copy down, split, casts and all, into every
+    check) only test them for null.
     """
     fields = text.split_fields(F.col("line"))
-    pieces = [F.size(fields).alias("_n"), *[text.field(fields, i + 1).alias(c) for i, c in enumerate(_F)]]
-    split = feed.select("*", *pieces)
-    fixed = split.select(*feed.columns, F.inline(F.array(F.struct("_n", *_F))))
+    f = {i: text.field(fields, i) for i in range(1, FIELD_COUNT + 1)}
+    values = [
+        F.size(fields).alias("_n"),
+        f[1].alias("_source"),
+        f[2].alias("_channel"),
+        numbers.strict_long(f[3]).alias("_epoch"),
+        numbers.strict_double(f[4]).alias("_sum"),
+        numbers.strict_double(f[5]).alias("_max"),
+        numbers.strict_double(f[6]).alias("_min"),
+        numbers.strict_int(f[7]).alias("_count"),
+    ]
+    typed = feed.select("*", *values)
+    fixed = typed.select(*feed.columns, F.inline(F.array(F.struct(*_VALUES))))
     return fixed.withColumn("reason", _reason())
 
 
 def _typed(classified: DataFrame) -> DataFrame:
-    f = {i + 1: F.col(c) for i, c in enumerate(_F)}
     return classified.where(F.col("reason").isNull()).select(
         "line_id", "file_name", "received_at", "line_no",
-        f[1].alias("source"),
-        f[2].alias("channel"),
-        time.epoch_ms_to_timestamp(numbers.to_long(f[3])).alias("date"),
-        numbers.to_double(f[4]).alias("sum_value"),
-        numbers.to_double(f[6]).alias("min_value"),
-        numbers.to_double(f[5]).alias("max_value"),
-        numbers.to_int(f[7]).cast("long").alias("sample_count"),
+        F.col("_source").alias("source"),
+        F.col("_channel").alias("channel"),
+        time.epoch_ms_to_timestamp(F.col("_epoch")).alias("date"),
+        F.col("_sum").alias("sum_value"),
+        F.col("_min").alias("min_value"),
+        F.col("_max").alias("max_value"),
+        F.col("_count").cast("long").alias("sample_count"),
     )
 
 
@@ -93,8 +101,8 @@ def parse_outcomes(feed: DataFrame) -> DataFrame:
     ok = F.col("reason").isNull()
     return classified.select(
         "line_id", "file_name", "received_at", "line_no", "line", "reason",
-        F.when(ok, F.col("_f1")).alias("source"),
-        F.when(ok, time.epoch_ms_to_timestamp(numbers.to_long(F.col("_f3")))).alias("date"),
+        F.when(ok, F.col("_source")).alias("source"),
+        F.when(ok, time.epoch_ms_to_timestamp(F.col("_epoch"))).alias("date"),
     )
 
 
