@@ -14,32 +14,11 @@ from pyspark.sql import functions as F
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 DECIMAL_PATTERN = r"^[+-]?(NaN|Infinity|([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?)$"
 
-# Largest epoch in milliseconds whose microseconds still fit 64 bits.
-MAX_EPOCH_MS = 9_223_372_036_854_775
-
-
-def is_long_text(text: Column) -> Column:
-    return F.coalesce(text.rlike(INTEGER_PATTERN) & text.try_cast("bigint").isNotNull(), F.lit(False))
-
-
-def is_int_text(text: Column) -> Column:
-    return F.coalesce(text.rlike(INTEGER_PATTERN) & text.try_cast("int").isNotNull(), F.lit(False))
-
-
 # Spellings of NaN and Infinity the grammar accepts.
 SPECIAL_DECIMALS = ["NaN", "+NaN", "-NaN", "Infinity", "+Infinity", "-Infinity"]
 
-
-def is_decimal_text(text: Column) -> Column:
-    """A decimal number with optional sign, point and exponent, or NaN or Infinity.
-
-    Java's parser, behind ``try_cast``, accepts exactly that grammar once the
-    text holds only digits, points, signs and exponent letters; what else it
-    would take (``1d``, hex, ``inf``) holds other characters.  So a
-    character check plus the cast replaces a regular expression.
-    """
-    plain = F.translate(text, "0123456789.eE+-", "") == F.lit("")
-    return F.coalesce((plain | text.isin(SPECIAL_DECIMALS)) & text.try_cast("double").isNotNull(), F.lit(False))
+# Largest epoch in milliseconds whose microseconds still fit 64 bits.
+MAX_EPOCH_MS = 9_223_372_036_854_775
 
 
 def strict_long(text: Column) -> Column:
@@ -53,21 +32,23 @@ def strict_int(text: Column) -> Column:
 
 
 def strict_double(text: Column) -> Column:
-    """The decimal number a text holds (NaN and Infinity included), or null otherwise."""
+    """A decimal number with optional sign, point and exponent, or NaN or Infinity; else null.
+
+    Java's parser, behind ``try_cast``, accepts exactly that grammar once the
+    text holds only digits, points, signs and exponent letters; what else it
+    would take (``1d``, hex, ``inf``) holds other characters.  So a
+    character check plus the cast replaces a regular expression.
+    """
     plain = F.translate(text, "0123456789.eE+-", "") == F.lit("")
     return F.when(F.coalesce(plain | text.isin(SPECIAL_DECIMALS), F.lit(False)), text.try_cast("double"))
 
 
-def to_long(text: Column) -> Column:
-    return text.try_cast("bigint")
-
-
-def to_double(text: Column) -> Column:
-    return text.try_cast("double")
+def is_int_text(text: Column) -> Column:
+    return strict_int(text).isNotNull()
 
 
-def to_int(text: Column) -> Column:
-    return text.try_cast("int")
+def is_decimal_text(text: Column) -> Column:
+    return strict_double(text).isNotNull()
 
 
 def lenient_double(text: Column) -> Column:
@@ -76,4 +57,5 @@ def lenient_double(text: Column) -> Column:
 
 
 def lenient_long(text: Column) -> Column:
+    """A 64-bit integer from export text, null for anything else."""
     return F.when(text.rlike(INTEGER_PATTERN), text.try_cast("bigint"))

@@ -110,7 +110,3 @@ def split_feed(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Both halves of one classification: (parsed rows, quarantined lines)."""
     classified = classify_feed(feed)
     return _typed(classified), _quarantined(classified)
-
-
-def parsed_schema_columns() -> list[str]:
-    return schemas.columns(schemas.PARSED_FEED)

@@ -60,7 +60,3 @@ def write_staged_tags(staged: DataFrame, path: str, mode: str = "errorifexists")
 def read_staged_tags(spark: SparkSession, path: str) -> DataFrame:
     """Read staged tuple text back into source, channel, tag_key and tag_value."""
     return tags_from_staged_text(spark.read.text(path))
-
-
-def staged_columns() -> list[str]:
-    return schemas.columns(schemas.STAGED_TAGS)
