@@ -1,13 +1,13 @@
 """Consolidation: merging summaries per series, per tag value, per day and per period.
 
 Every rollup is one declarative plan: filter, join to the tags of each
-series, group.  Tags are joined as distinct rows with their number of
-copies, which scales sums and counts, so repeated tag rows never repeat the
-summaries they join.  All four merges are decomposable, so Spark aggregates
+series, group.  Range rollups merge each series first (eager aggregation),
+so the tag join emits one row per tag row.  Rollups that keep many
+summaries per series (one per day) join distinct tag rows with their number
+of copies instead, which scales sums and counts, so repeated tag rows never
+repeat those summaries.  All four merges are decomposable, so Spark aggregates
 partially before each shuffle and a popular tag value never lands in one
-task with all its rows.  Range rollups merge each series first (eager
-aggregation), which shrinks the facts before the tag join fans them out; a
-repeated tag row joins the same partial summary, so the result is unchanged.
+task with all its rows.
 """
 
 from __future__ import annotations
@@ -78,8 +78,8 @@ def rollup_tags_period(daily: DataFrame, tags: DataFrame, channel: str, period:
                        excluded_values: Iterable[str] = filters.EXCLUDED_TAG_VALUES) -> DataFrame:
     """One summary per tag value and channel over the whole range, every stamp included."""
     per_series = rollup_series_period(daily, channel, period)
-    joined = joins.join_weighted_tags(per_series, clean_tags(tags, excluded_keys, excluded_values))
-    merged = joined.groupBy("tag_key", "tag_value", "channel").agg(*merge_columns("copies"))
+    joined = joins.join_tags(per_series, clean_tags(tags, excluded_keys, excluded_values))
+    merged = joined.groupBy("tag_key", "tag_value", "channel").agg(*merge_columns())
     return (merged.withColumn("period_start", period.start_literal())
             .withColumn("period_end", period.end_literal())
             .select(*CONSOLIDATION_COLUMNS))
@@ -139,8 +139,8 @@ def rollup_tags_monthly(daily: DataFrame, tags: DataFrame, year: int,
     Each series is merged per month first, then joined to its tags.
     """
     per_series = with_local_month(daily, year).groupBy(*SERIES, "month_first").agg(*merge_columns())
-    joined = joins.join_weighted_tags(per_series, clean_tags(tags, excluded_keys, excluded_values))
-    merged = joined.groupBy("month_first", "tag_key", "tag_value", "channel").agg(*merge_columns("copies"))
+    joined = joins.join_tags(per_series, clean_tags(tags, excluded_keys, excluded_values))
+    merged = joined.groupBy("month_first", "tag_key", "tag_value", "channel").agg(*merge_columns())
     return with_month_bounds(merged).select("month", *CONSOLIDATION_COLUMNS)
 
 
