@@ -58,6 +58,11 @@ def late_feed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return versions.late_rows(feed.read_measurements(lines), defaults.LATENESS_HOURS * time.HOUR_US)
 
 
+def feed_arrival_lag_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    (lines,) = _inputs(spark, tables_dir, "feed_lines")
+    return versions.arrival_lag_profile(feed.read_measurements(lines), defaults.LATENESS_HOURS * time.HOUR_US)
+
+
 def feed_file_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     (lines,) = _inputs(spark, tables_dir, "feed_lines")
     return profiles.feed_file_summary(feed.parse_outcomes(lines))

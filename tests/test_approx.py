@@ -51,3 +51,24 @@ def test_heavy_sources_found_within_bounds(spark, data_root):
             assert source not in got
         if source in got:
             assert abs(got[source] - row["lines"]) <= 0.005 * total
+
+
+def test_arrival_lag_profile_against_exact_lags(spark, data_root):
+    d = f"{data_root}/sf0.01"
+    parsed = feed.read_measurements(tables.feed_lines(spark, d))
+    lags = {}
+    for r in parsed.select("file_name", "received_at", "date").collect():
+        lag = (r["received_at"] - r["date"])
+        seconds = lag.days * 86400 + lag.seconds
+        lags.setdefault(r["file_name"].split("/", 1)[0], []).append(seconds)
+    got = {r["collector"]: r for r in queries.feed_arrival_lag_profile(spark, d).collect()}
+    assert set(got) == set(lags)
+    for collector, xs in lags.items():
+        xs.sort()
+        n = len(xs)
+        row = got[collector]
+        assert row["lines"] == n and row["max_lag_seconds"] == xs[-1]
+        assert row["late_lines"] == sum(1 for x in xs if x > 86400)
+        for p, col in ((0.5, "p50_lag_seconds"), (0.95, "p95_lag_seconds")):
+            ranks = [i + 1 for i, x in enumerate(xs) if x == row[col]]
+            assert ranks and min(abs(k - math.ceil(p * n)) for k in ranks) <= max(1, math.ceil(0.01 * n))
