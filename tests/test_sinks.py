@@ -148,3 +148,16 @@ def test_comma_in_a_tag_value_shifts_fields_on_read(spark, scratch):
     assert row["ok"] is False and row["tag_value"] == "Kerkweg 4" and row["sum_value"] is None
     exact = exports.read_export_rows(spark, f"{scratch}/day").first()
     assert exact["tag_value"] == "Kerkweg 4, Veenlo" and exact["sample_count"] == 2
+
+
+def test_strict_loads_fail_on_malformed_lines(spark, scratch):
+    # Made-up feeds with one malformed line each.
+    lines = feed_frame(spark, ["s1,GDT,1459548000000,10.0,4.0,1.0,4", "source,channel,date,sum,max,min,count"])
+    with pytest.raises(jobs.MalformedInputError):
+        jobs.load_measurements(lines, f"{scratch}/store", f"{scratch}/q", strict=True)
+    with pytest.raises(jobs.MalformedInputError):
+        jobs.load_tags(tag_frame(spark, ["s1,GDT,zipCode,1", "s1,GDT,zipCode,"]), f"{scratch}/t", f"{scratch}/tq",
+                       strict=True)
+    store = jobs.load_measurements(lines, f"{scratch}/store", f"{scratch}/q")
+    assert store.count() == 1
+    assert jobs.feed_quarantine_table(f"{scratch}/q").read(spark).first()["reason"] == "bad_epoch"
