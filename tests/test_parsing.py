@@ -117,3 +117,30 @@ def test_number_grammar(spark):
     df = spark.createDataFrame([(k,) for k in ints], "t string")
     got = {r["t"]: r["ok"] for r in df.select("t", numbers.is_int_text(F.col("t")).alias("ok")).collect()}
     assert got == ints
+
+
+def _split_in_python(line):
+    """Split at commas, drop trailing empty fields, trim U+0000..U+0020: the rule, restated."""
+    parts = line.split(",")
+    while parts and parts[-1] == "":
+        parts.pop()
+    return [p.strip("".join(chr(c) for c in range(0x21))) for p in parts]
+
+
+def test_split_matches_the_rule_on_random_lines(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    alphabet = st.sampled_from([",", " ", "\t", "\x00", "\x1f", "a", "1", "é", "(", '"'])
+
+    @settings(max_examples=20, deadline=None)
+    @given(st.lists(st.text(alphabet, max_size=12), min_size=1, max_size=40))
+    def check(lines):
+        df = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "i int, line string")
+        parts = text.split_fields(F.col("line"))
+        got = {r["i"]: list(r["f"]) for r in df.select(
+            "i", F.transform(parts, lambda x: text.trim(x)).alias("f")).collect()}
+        for i, line in enumerate(lines):
+            assert got[i] == _split_in_python(line), repr(line)
+
+    check()
