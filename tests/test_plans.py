@@ -63,3 +63,18 @@ def test_day_end_filter_keeps_the_whole_range(spark, data_root):
     ends = filters.filter_day_ends(scanned, defaults.PERIOD).count()
     off = filters.filter_off_grid(scanned, defaults.PERIOD).count()
     assert ends + off == scanned.count()
+
+
+def test_channel_filter_reaches_the_keyed_store_scan(spark, data_root, scratch):
+    from pyspark.sql import functions as F
+
+    from tagrollup.sources import keyed
+
+    store = keyed.daily_store(f"{scratch}/store")
+    store.upsert(tables.meter_days(spark, f"{data_root}/sf0.001"))
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    try:
+        plan = _plan(store.read(spark).where(F.col("channel") == "GDT"))
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert "EqualTo(channel,GDT)" in plan[plan.index("PushedFilters"):]

@@ -149,3 +149,38 @@ def test_a_tag_copied_many_times_counts_every_copy_without_repeating_facts(spark
     pairs = rollups.rollup_tag_pairs(daily, tag_rows.unionByName(
         spark.createDataFrame([("s", "GDT", "segment", "x")] * 3, schemas.TAGS)), "GDT", PERIOD).first()
     assert pairs["sample_count"] == 30 * 1000 * 3
+
+
+def _merge_in_python(rows):
+    """Sum of sums, least min, greatest max, sum of counts; NaN above numbers, nulls ignored."""
+    def rank(x):
+        return (1, 0.0) if x != x else (0, x)
+    mins = [r[1] for r in rows if r[1] is not None]
+    maxs = [r[2] for r in rows if r[2] is not None]
+    return (sum(r[0] for r in rows), min(mins, key=rank) if mins else None,
+            max(maxs, key=rank) if maxs else None, sum(r[3] for r in rows))
+
+
+def test_merge_matches_the_rule_on_random_summaries(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    value = st.one_of(st.none(), st.just(float("nan")), st.floats(-1e3, 1e3, allow_nan=False))
+    row = st.tuples(st.integers(0, 4), st.floats(-1e3, 1e3, allow_nan=False), value, value, st.integers(0, 96))
+
+    @settings(max_examples=15, deadline=None)
+    @given(st.lists(row, min_size=1, max_size=30))
+    def check(rows):
+        df = spark.createDataFrame(
+            [(f"s{g}", "GDT", utc("2016-04-02T00:00:00+02:00"), s, lo, hi, n) for g, s, lo, hi, n in rows],
+            schemas.DAILY)
+        got = {r["source"]: r for r in rollups.merge_summaries(df, ["source"]).collect()}
+        for g in {r[0] for r in rows}:
+            want = _merge_in_python([r[1:] for r in rows if r[0] == g])
+            have = got[f"s{g}"]
+            assert have["sum_value"] == pytest.approx(want[0])
+            for a, b in ((have["min_value"], want[1]), (have["max_value"], want[2])):
+                assert (a is None and b is None) or (a != a and b != b) or a == b
+            assert have["sample_count"] == want[3]
+
+    check()
