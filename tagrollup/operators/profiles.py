@@ -37,9 +37,10 @@ def validate_daily_store(daily: DataFrame) -> DataFrame:
         ("min_above_max", lo.isNotNull() & hi.isNotNull() & ~F.isnan(lo) & ~F.isnan(hi) & (lo > hi)),
         ("sum_outside_bounds", finite & (n > 0) & (outside(lo, True) | outside(hi, False))),
     ]
-    broken = F.filter(F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in rules]),
-                      lambda r: r.isNotNull())
-    return daily.select(*DAILY_KEY, F.explode(broken).alias("rule"))
+    # One candidate per rule, null when the rule holds; exploding and dropping
+    # the nulls stays in generated code, unlike a higher-order filter.
+    candidates = F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in rules])
+    return daily.select(*DAILY_KEY, F.explode(candidates).alias("rule")).where(F.col("rule").isNotNull())
 
 
 def series_coverage(daily: DataFrame) -> DataFrame:
