@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import time
@@ -95,6 +95,20 @@ def rollup_tag_pairs(daily: DataFrame, tags: DataFrame, channel: str, period: Pe
     return joined.groupBy(first_name, second_name, "channel").agg(*merge_columns("copies"))
 
 
+def top_values(consolidated: DataFrame, k: int) -> DataFrame:
+    """The ``k`` tag values with the largest sums, ranked 1 to ``k``.
+
+    Ties break on the tag value by code point.  Spark ranks NaN above every
+    number, so a NaN sum comes first.  The limit is a top-k per partition
+    merged once, so no task sees more than ``k`` rows per partition.
+    """
+    ranking = [F.col("sum_value").desc_nulls_last(), F.col("tag_value").asc()]
+    top = consolidated.select("tag_value", "sum_value", "sample_count").orderBy(*ranking).limit(k)
+    # At most k rows remain, so numbering them in one window costs nothing.
+    numbered = F.row_number().over(Window.orderBy(*ranking)).cast("int").alias("rank")
+    return top.select(numbered, "tag_value", "sum_value", "sample_count")
+
+
 # ------------------------------------------------------------ local calendar periods
 
 def with_local_month(daily: DataFrame, year: int) -> DataFrame:

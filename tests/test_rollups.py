@@ -184,3 +184,11 @@ def test_merge_matches_the_rule_on_random_summaries(spark):
             assert have["sample_count"] == want[3]
 
     check()
+
+
+def test_top_values_rank_nan_first_then_by_sum_and_value(spark):
+    rows = [("zipCode", v, "GDT", None, None, s, 0.0, 1.0, 1) for v, s in
+            [("b", 5.0), ("a", 5.0), ("c", float("nan")), ("d", 9.0), ("e", -1.0)]]
+    cons = spark.createDataFrame(rows, schemas.CONSOLIDATION)
+    got = [(r["rank"], r["tag_value"]) for r in rollups.top_values(cons, 4).orderBy("rank").collect()]
+    assert got == [(1, "c"), (2, "d"), (3, "a"), (4, "b")]
