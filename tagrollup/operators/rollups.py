@@ -85,6 +85,29 @@ def rollup_tags_period(daily: DataFrame, tags: DataFrame, channel: str, period:
             .select(*CONSOLIDATION_COLUMNS))
 
 
+def reconcile_days_to_range(daily: DataFrame, tags: DataFrame, channel: str, period: Period,
+                            excluded_keys: Iterable[str] = filters.EXCLUDED_TAG_KEYS,
+                            excluded_values: Iterable[str] = filters.EXCLUDED_TAG_VALUES) -> DataFrame:
+    """Per tag value: the range total, the total of its days, and the count no day holds.
+
+    One scan, one tag join and one aggregation: every stamp adds to the
+    range, and stamps on a day end also add to the days, exactly as the
+    range and daily rollups count them.
+    """
+    facts = filters.scan_daily(daily, channel, period)
+    on_grid = F.pmod(time.micros(F.col("date")) - F.lit(period.start_us), F.lit(time.DAY_US)) == 0
+    joined = (joins.join_weighted_tags(facts, clean_tags(tags, excluded_keys, excluded_values))
+              .withColumn("_sum", F.col("sum_value") * F.col("copies"))
+              .withColumn("_count", F.col("sample_count") * F.col("copies")))
+    totals = joined.groupBy("tag_key", "tag_value", "channel").agg(
+        F.sum("_sum").alias("month_sum"),
+        F.coalesce(F.sum(F.when(on_grid, F.col("_sum"))), F.lit(0.0)).alias("days_sum"),
+        F.sum("_count").cast("long").alias("month_count"),
+        F.coalesce(F.sum(F.when(on_grid, F.col("_count"))), F.lit(0)).cast("long").alias("days_count"))
+    return totals.select("tag_key", "tag_value", "channel", "month_sum", "days_sum", "month_count", "days_count",
+                         (F.col("month_count") - F.col("days_count")).alias("gap_count"))
+
+
 def rollup_tag_pairs(daily: DataFrame, tags: DataFrame, channel: str, period: Period,
                      first_key: str = "zipCode", second_key: str = "segment",
                      first_name: str = "zip_code", second_name: str = "segment") -> DataFrame:

@@ -265,18 +265,7 @@ def rollup_tag_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reconcile_days_to_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per tag value, the range total next to the sum of its day totals and the gap."""
     daily, tags = _inputs(spark, tables_dir, "meter_days", "series_tags")
-    month = rollups.rollup_tags_period(daily, tags, defaults.CHANNEL, defaults.PERIOD)
-    days = (rollups.rollup_tags_daily(daily, tags, defaults.CHANNEL, defaults.PERIOD)
-            .groupBy("tag_key", "tag_value", "channel")
-            .agg(F.sum("sum_value").alias("days_sum"), F.sum("sample_count").cast("long").alias("days_count")))
-    joined = month.join(days, ["tag_key", "tag_value", "channel"], "left")
-    return joined.select(
-        "tag_key", "tag_value", "channel",
-        F.col("sum_value").alias("month_sum"),
-        F.coalesce("days_sum", F.lit(0.0)).alias("days_sum"),
-        F.col("sample_count").alias("month_count"),
-        F.coalesce("days_count", F.lit(0)).cast("long").alias("days_count"),
-        (F.col("sample_count") - F.coalesce("days_count", F.lit(0))).cast("long").alias("gap_count"))
+    return rollups.reconcile_days_to_range(daily, tags, defaults.CHANNEL, defaults.PERIOD)
 
 
 def top_tag_values(spark: SparkSession, tables_dir: str) -> DataFrame:
