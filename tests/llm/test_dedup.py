@@ -21,8 +21,8 @@ def lines_left(texts, min_docs, min_chars=1):
         return line.strip(" \t\n\x0b\x0c\r").encode().lower()
 
     docs = Counter(k for t in texts for k in {key(line) for line in (t or "").split("\n")})
-    return ["\n".join(line for line in (t or "").split("\n")
-                      if len(key(line).decode()) < min_chars or docs[key(line)] < min_docs) for t in texts]
+    return [[line for line in (t or "").split("\n")
+             if len(key(line).decode()) < min_chars or docs[key(line)] < min_docs] for t in texts]
 
 
 def test_frequent_lines_leave_every_document(spark):
@@ -32,10 +32,10 @@ def test_frequent_lines_leave_every_document(spark):
     assert found.columns == SCHEMA.replace(",", "").split()[::2] + ["n_lines", "n_dropped"]
     rows = {r.doc_id: r for r in found.collect()}
     for i, (text, left) in enumerate(zip(texts, lines_left(texts, 4))):
-        assert (rows[i].text or "") == left
+        assert (rows[i].text or "") == "\n".join(left)
         assert rows[i].n_lines == len((text or "").split("\n"))
+        assert rows[i].n_dropped == rows[i].n_lines - len(left)
         assert rows[i].line_key == "kept"
-    assert rows[3].n_dropped == 2 and rows[5].n_dropped == 0
 
 
 def test_frequent_lines_of_an_empty_table(spark):
