@@ -163,6 +163,6 @@ def score(docs: DataFrame, model: QualityModel) -> DataFrame:
         for (doc_ids,), texts in batches:
             found = [shape_counts(text, ids) for text in texts]
             logits = np.array([weights[b] @ s + bias if len(b) else -np.inf for b, s in found])
-            yield {"doc_id": doc_ids, "score": 1 / (1 + np.exp(-np.maximum(logits, -700)))}
+            yield {"doc_id": doc_ids, "score": np.where(np.isneginf(logits), 0.0, 1 / (1 + np.exp(-np.clip(logits, -700, 700))))}
 
     return map_texts(docs, each, "doc_id bigint, score double", "doc_id")
