@@ -17,8 +17,8 @@ DECIMAL_PATTERN = r"^[+-]?(NaN|Infinity|([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0
 # Spellings of NaN and Infinity the grammar accepts.
 SPECIAL_DECIMALS = ["NaN", "+NaN", "-NaN", "Infinity", "+Infinity", "-Infinity"]
 
-# Largest epoch in milliseconds whose microseconds still fit 64 bits.
-MAX_EPOCH_MS = 9_223_372_036_854_775
+# Epoch milliseconds of the years 1 to 9999, which timestamps can hold.
+FIRST_EPOCH_MS, LAST_EPOCH_MS = -62_135_596_800_000, 253_402_300_799_999
 
 
 def strict_long(text: Column) -> Column:
@@ -26,6 +26,12 @@ def strict_long(text: Column) -> Column:
     return F.when(F.coalesce(text.rlike(INTEGER_PATTERN), F.lit(False)), text.try_cast("bigint"))
 
 
+def strict_epoch_ms(text: Column) -> Column:
+    """Epoch milliseconds of an instant in the years 1 to 9999, else null."""
+    value = strict_long(text)
+    return F.when(value.between(FIRST_EPOCH_MS, LAST_EPOCH_MS), value)
+
+
 def strict_int(text: Column) -> Column:
     """The 32-bit integer a text holds, or null when it breaks the grammar or overflows."""
     return F.when(F.coalesce(text.rlike(INTEGER_PATTERN), F.lit(False)), text.try_cast("int"))

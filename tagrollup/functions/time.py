@@ -12,7 +12,7 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from .numbers import MAX_EPOCH_MS
+from .numbers import FIRST_EPOCH_MS, LAST_EPOCH_MS
 
 SECOND_US = 1_000_000
 HOUR_US = 3_600 * SECOND_US
@@ -98,8 +98,8 @@ def from_micros(us: Column) -> Column:
 
 
 def epoch_ms_to_timestamp(epoch_ms: Column) -> Column:
-    """Epoch milliseconds to an instant; null where microseconds would overflow."""
-    return F.when(F.abs(epoch_ms) <= F.lit(MAX_EPOCH_MS), F.timestamp_millis(epoch_ms))
+    """Epoch milliseconds to an instant; null outside the years 1 to 9999."""
+    return F.when(epoch_ms.between(FIRST_EPOCH_MS, LAST_EPOCH_MS), F.timestamp_millis(epoch_ms))
 
 
 def day_start(period_end: Column) -> Column:
@@ -176,6 +176,15 @@ def cet_midnight_us(local_date: Column) -> Column:
     return F.unix_date(local_date).cast("long") * F.lit(DAY_US) - offset
 
 
+def in_cet_year(ts: Column, year: int) -> Column:
+    """True for ends of periods inside a Central European calendar year.
+
+    The bounds are constants, so scans can skip other years. Years open in winter, at 23:00 UTC.
+    """
+    first, last = (int(datetime(y, 12, 31, 23, tzinfo=timezone.utc).timestamp()) * SECOND_US for y in (year - 1, year))
+    return (ts > from_micros(F.lit(first))) & (ts <= from_micros(F.lit(last)))
+
+
 def cet_period_date(ts: Column) -> Column:
     """The local date of the period that an end-stamped instant closes.
 

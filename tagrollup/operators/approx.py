@@ -8,6 +8,7 @@ Arrow batches, whose small summaries Spark then merges with a grouped sum.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import pandas as pd
@@ -53,15 +54,17 @@ def approx_daily_sum_quantiles(daily: DataFrame, tags: DataFrame, channel: str,
             .select("tag_value", "facts", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90")))
 
 
-def approx_heavy_sources(parsed: DataFrame, threshold: float = 0.01, counters: int = 400) -> DataFrame:
+def approx_heavy_sources(parsed: DataFrame, threshold: float = 0.01) -> DataFrame:
     """Sources sending more than ``threshold`` of all lines, from one pass.
 
     Summed per-partition summaries undercount any source by at most
     ``N / (counters + 1)``.  A source is reported when its estimate plus
     that bound exceeds ``threshold * N``, so every source above the
-    threshold is found, and with 400 counters no source below half the
-    threshold can pass.
+    threshold is found. The counters grow as the threshold shrinks, so that
+    no source below half the threshold can pass.
     """
+    counters = math.ceil(4 / threshold)
+
     def misra_gries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Misra-Gries summary of one partition's sources.
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ..functions import time
 from ..functions.time import DAY_US, HOUR_US, Period
 from ..schemas import DAILY_KEY, SERIES
+from ..session import checkpointed
 from . import filters
 from .joins import weighted_tags
 from .rollups import clean_tags
@@ -91,7 +92,7 @@ def untagged_series(daily: DataFrame, tags: DataFrame) -> DataFrame:
 def orphan_tags(daily: DataFrame, tags: DataFrame) -> DataFrame:
     """Tagged series without stored summaries, with their tag row counts."""
     counts = tags.groupBy(*SERIES).agg(F.count(F.lit(1)).cast("long").alias("tag_rows"))
-    return counts.join(daily.select(*SERIES), SERIES, "left_anti")
+    return counts.join(daily.select(*SERIES).distinct(), SERIES, "left_anti")
 
 
 # ---------------------------------------------------------------- tags
@@ -138,9 +139,8 @@ def series_per_tag_value(daily: DataFrame, tags: DataFrame, channel: str, period
 
 def feed_lines_per_source(parsed: DataFrame) -> DataFrame:
     """Well-formed lines per source and their share of all well-formed lines."""
-    total = parsed.select(F.count(F.lit(1)).cast("double")).scalar()
-    counts = parsed.groupBy("source").agg(F.count(F.lit(1)).cast("long").alias("lines"))
-    return counts.withColumn("share", F.col("lines") / total)
+    counts = checkpointed(parsed.groupBy("source").agg(F.count(F.lit(1)).cast("long").alias("lines")))
+    return counts.withColumn("share", F.col("lines") / counts.select(F.sum("lines").cast("double")).scalar())
 
 
 def quarantine_reasons_per_file(quarantined: DataFrame) -> DataFrame:

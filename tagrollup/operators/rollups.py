@@ -90,20 +90,21 @@ def reconcile_days_to_range(daily: DataFrame, tags: DataFrame, channel: str, per
                             excluded_values: Iterable[str] = filters.EXCLUDED_TAG_VALUES) -> DataFrame:
     """Per tag value: the range total, the total of its days, and the count no day holds.
 
-    One scan, one tag join and one aggregation: every stamp adds to the
-    range, and stamps on a day end also add to the days, exactly as the
-    range and daily rollups count them.
+    Every stamp adds to the range, and stamps on a day end also add to the
+    days, exactly as the range and daily rollups count them. Each series is
+    summed before the tag join, so a tag row emits one joined row.
     """
     facts = filters.scan_daily(daily, channel, period)
     on_grid = F.pmod(time.micros(F.col("date")) - F.lit(period.start_us), F.lit(time.DAY_US)) == 0
-    joined = (joins.join_weighted_tags(facts, clean_tags(tags, excluded_keys, excluded_values))
-              .withColumn("_sum", F.col("sum_value") * F.col("copies"))
-              .withColumn("_count", F.col("sample_count") * F.col("copies")))
+    per_series = facts.groupBy(*SERIES).agg(
+        F.sum("sum_value").alias("month_sum"), F.sum(F.when(on_grid, F.col("sum_value"))).alias("days_sum"),
+        F.sum("sample_count").alias("month_count"), F.sum(F.when(on_grid, F.col("sample_count"))).alias("days_count"))
+    joined = joins.join_weighted_tags(per_series, clean_tags(tags, excluded_keys, excluded_values))
     totals = joined.groupBy("tag_key", "tag_value", "channel").agg(
-        F.sum("_sum").alias("month_sum"),
-        F.coalesce(F.sum(F.when(on_grid, F.col("_sum"))), F.lit(0.0)).alias("days_sum"),
-        F.sum("_count").cast("long").alias("month_count"),
-        F.coalesce(F.sum(F.when(on_grid, F.col("_count"))), F.lit(0)).cast("long").alias("days_count"))
+        F.sum(F.col("month_sum") * F.col("copies")).alias("month_sum"),
+        F.coalesce(F.sum(F.col("days_sum") * F.col("copies")), F.lit(0.0)).alias("days_sum"),
+        F.sum(F.col("month_count") * F.col("copies")).cast("long").alias("month_count"),
+        F.coalesce(F.sum(F.col("days_count") * F.col("copies")), F.lit(0)).cast("long").alias("days_count"))
     return totals.select("tag_key", "tag_value", "channel", "month_sum", "days_sum", "month_count", "days_count",
                          (F.col("month_count") - F.col("days_count")).alias("gap_count"))
 
@@ -144,8 +145,7 @@ def with_local_month(daily: DataFrame, year: int) -> DataFrame:
     :func:`with_month_bounds` turns it into the month's instants.
     """
     month_first = F.trunc(time.cet_period_date(F.col("date")), "month")
-    return (daily.withColumn("month_first", month_first)
-            .where(F.year("month_first") == F.lit(year)))
+    return daily.where(time.in_cet_year(F.col("date"), year)).withColumn("month_first", month_first)
 
 
 def with_month_bounds(rows: DataFrame) -> DataFrame:
@@ -189,8 +189,8 @@ def local_day_facts(daily: DataFrame, year: int) -> DataFrame:
     """
     day = time.cet_period_date(F.col("date"))
     closing = time.cet_midnight_us(F.date_add(day, 1))
-    return (daily.withColumn("_day", day)
-            .where((F.year("_day") == F.lit(year)) & (time.micros(F.col("date")) == closing))
+    return (daily.where(time.in_cet_year(F.col("date"), year)).withColumn("_day", day)
+            .where(time.micros(F.col("date")) == closing)
             .withColumn("period_start", time.from_micros(time.cet_midnight_us(F.col("_day"))))
             .drop("_day"))
 

@@ -136,7 +136,8 @@ def replace_daily(daily: DataFrame, tags: DataFrame, channel: str, period: Perio
 def consolidate_from_feed(feed_lines: DataFrame, tags: DataFrame, channel: str, period: Period,
                           store_path: str, quarantine_path: str, table_path: str) -> DataFrame:
     """Load the feed into the store, then upsert the daily consolidation from the new store."""
-    store = load_measurements(feed_lines, store_path, quarantine_path)
+    load_measurements(feed_lines, store_path, quarantine_path)
+    store = keyed.daily_store(store_path).read(feed_lines.sparkSession, period)
     return upsert_daily(store, tags, channel, period, table_path)
 
 

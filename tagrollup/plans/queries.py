@@ -34,9 +34,10 @@ def read_measurements(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every malformed feed line with the first check it fails, to set aside and repair."""
+    """Set every malformed feed line aside in a quarantine table, with the first check it fails."""
     (lines,) = _inputs(spark, tables_dir, "feed_lines")
-    return feed.quarantine_feed_lines(lines)
+    quarantine = jobs.feed_quarantine_table(scratch_path(spark, "quarantine"))
+    return quarantine.upsert(feed.quarantine_feed_lines(lines))
 
 
 def quarantine_reasons_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:

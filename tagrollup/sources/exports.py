@@ -60,7 +60,8 @@ def write_export(cons: DataFrame, folder: str, offset_minutes: int,
             raise PeriodExistsError(f"export periods already exist under {folder}: {', '.join(labels)}")
     (rows.select(F.col("label").alias(PERIOD_COLUMN), F.col("line").alias("value"))
      .hint("rebalance", PERIOD_COLUMN)
-     .write.mode("overwrite" if overwrite else "append").option("partitionOverwriteMode", "dynamic")
+     # Dynamic overwrite renames each period into place whole, new ones too.
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(PERIOD_COLUMN).text(folder))
     return rows.select(*schemas.columns(schemas.EXPORT_ROWS))
 

@@ -2,7 +2,7 @@
 
 Each line reads ``source,channel,epoch_ms,sum,max,min,count`` (the maximum
 comes before the minimum).  A line is well-formed when at least seven fields
-remain after splitting, field 3 is a 64-bit integer, fields 4 to 6 are
+remain after splitting, field 3 is an instant of the years 1 to 9999, fields 4 to 6 are
 decimal numbers (NaN and Infinity allowed) and field 7 is a 32-bit integer.
 Later fields are ignored.  Every other line is quarantined with the first
 check it fails, so each line is either parsed or set aside, never both.
@@ -51,7 +51,7 @@ def classify_feed(feed: DataFrame) -> DataFrame:
         F.size(fields).alias("_n"),
         f[1].alias("_source"),
         f[2].alias("_channel"),
-        numbers.strict_long(f[3]).alias("_epoch"),
+        numbers.strict_epoch_ms(f[3]).alias("_epoch"),
         numbers.strict_double(f[4]).alias("_sum"),
         numbers.strict_double(f[5]).alias("_max"),
         numbers.strict_double(f[6]).alias("_min"),

@@ -34,6 +34,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def mark(spark: SparkSession, path: str) -> None:
+    """Create an empty file."""
+    fs, jpath = _fs_and_path(spark, path)
+    fs.create(jpath, True).close()
+
+
+def delete_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller has written in this run."""
+    fs, jpath = _fs_and_path(spark, path)
+    fs.delete(jpath, True)
+
+
 def has_data(spark: SparkSession, path: str) -> bool:
     """True when the folder exists and holds anything but bookkeeping files."""
     if not exists(spark, path):

@@ -4,15 +4,17 @@ Parquet has no MERGE, so an upsert is: read only the partitions the batch
 touches, drop the stored rows whose key the batch carries, add the batch
 and overwrite those partitions dynamically.  Partitions are derived from the
 key (channel and a day), so a batch touches few partitions and a rerun of
-the same batch leaves the table unchanged.  The merged rows are
-checkpointed to the shared checkpoint folder before the overwrite, so the
-write never reads the files it replaces.  The scheme assumes one writer at
-a time and is not atomic across partitions; rerunning a failed upsert
-repairs it, because upserts are idempotent.
+the same batch leaves the table unchanged.  The merged rows are first
+written to a ``_pending`` folder inside the table, which readers skip.  An
+overwrite removes a partition before the new one takes its place, so a stop
+in between loses stored rows from the table, but not from ``_pending``: the
+next upsert first writes a complete pending batch again.  The scheme assumes
+one writer at a time and is not atomic across partitions.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .. import schemas
-from ..functions.time import DAY_US, floor_div, micros
+from ..functions.time import DAY_US, Period, floor_div, micros
 from ..session import checkpointed
 from . import fs
 
@@ -70,9 +72,16 @@ class KeyedTable:
         return (spark.read.schema(self._stored_schema()).option("basePath", self.path)
                 .parquet(self.path))
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The stored rows in the table's own column order."""
-        return self.read_partitioned(spark).select(*self.columns)
+    def read(self, spark: SparkSession, period: Period | None = None) -> DataFrame:
+        """The stored rows in the table's own column order.
+
+        With a period, only the day partitions that hold its instants are read.
+        """
+        rows = self.read_partitioned(spark)
+        if period:
+            rows = rows.where(F.col(self.partition_names[0]).between(
+                utc_day_text(period.start_us), utc_day_text(period.end_us)))
+        return rows.select(*self.columns)
 
     def with_partitions(self, rows: DataFrame) -> DataFrame:
         out = rows.select(*self.columns)
@@ -109,6 +118,14 @@ class KeyedTable:
         data = [f for f in self.schema.fields if f.name not in self.partition_names]
         spark.createDataFrame([], T.StructType(data)).write.mode("overwrite").parquet(f"{self.path}/{sub}")
 
+    def _finish_pending(self, spark: SparkSession) -> None:
+        """Write again what an interrupted run had merged but perhaps not put in place."""
+        for batch in fs.partition_values(spark, f"{self.path}/_pending", "batch"):
+            folder = f"{self.path}/_pending/batch={batch}"
+            if fs.exists(spark, f"{folder}/_SUCCESS") and not fs.exists(spark, f"{folder}/_APPLIED"):
+                self._write(spark.read.schema(self._stored_schema()).parquet(folder), "overwrite")
+                fs.mark(spark, f"{folder}/_APPLIED")
+
     def upsert(self, batch: DataFrame) -> DataFrame:
         """Insert the batch, replacing stored rows with the same key.
 
@@ -127,6 +144,7 @@ class KeyedTable:
         and the batch keys stay untouched.
         """
         spark = batch.sparkSession
+        self._finish_pending(spark)
         staged = checkpointed(self.with_partitions(batch))
         touched = sorted(set(self.touched_partitions(staged)) | set(scope_partitions or []))
         if not self.exists(spark):
@@ -138,11 +156,14 @@ class KeyedTable:
         kept = stored.join(staged.select(*self.key), list(self.key), "left_anti")
         if scope is not None:
             kept = kept.where(~F.coalesce(scope, F.lit(False)))
-        merged = checkpointed(kept.unionByName(staged))
+        pending = f"{self.path}/_pending/batch={uuid.uuid4().hex}"
+        kept.unionByName(staged).write.parquet(pending)
+        merged = spark.read.schema(self._stored_schema()).parquet(pending)
         remaining = set(self.touched_partitions(merged))
         self._write(merged, "overwrite")
         for values in sorted(existing - remaining):
             self._clear(spark, values)
+        fs.delete_own(spark, pending)
         return staged.select(*self.columns)
 
 

@@ -69,7 +69,7 @@ def consolidation_batch(tags: DataFrame, channel: str, period: Period, facts_pat
     def fold(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         parsed, bad = feed.split_feed(batch)
-        quarantine.upsert(bad)
+        quarantine.upsert(bad.dropDuplicates(["line_id"]))
         in_range = filters.scan_daily(parsed, channel, period)
         winners = checkpointed(versions.latest_versions(in_range).select(*facts.columns))
         on_grid = F.pmod(time.micros(F.col("date")) - F.lit(period.start_us), F.lit(DAY_US)) == 0

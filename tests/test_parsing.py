@@ -144,3 +144,12 @@ def test_split_matches_the_rule_on_random_lines(spark):
             assert got[i] == _split_in_python(line), repr(line)
 
     check()
+
+
+def test_every_64_bit_epoch_is_parsed_or_quarantined(spark):
+    epochs = ["1762000000000", "1762000000000000000", "-9223372036854775808", "9223372036854775807", "253402300799999"]
+    lines = spark.createDataFrame([(i, "c/f.csv", None, i, f"s,GDT,{epoch},1,1,1,1") for i, epoch in enumerate(epochs)],
+                                  "line_id bigint, file_name string, received_at timestamp, line_no int, line string")
+    parsed, bad = feed.split_feed(lines)
+    assert sorted(r.line_id for r in parsed.where("date is not null").select("line_id").collect()) == [0, 4]
+    assert {(r.line_id, r.reason) for r in bad.collect()} == {(i, "bad_epoch") for i in (1, 2, 3)}

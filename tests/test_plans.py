@@ -28,8 +28,8 @@ def test_rollups_read_only_the_columns_they_need(spark, data_root):
 
 def test_no_python_in_rollups_or_parsing(spark, data_root):
     for name in ("rollup_tags_daily", "rollup_tags_period", "read_measurements", "rollup_tags_monthly_year",
-                 "latest_feed_facts", "load_tags"):
-        plan = _plan(getattr(queries, name)(spark, f"{data_root}/sf0.001")) if name != "load_tags" else ""
+                 "latest_feed_facts"):
+        plan = _plan(getattr(queries, name)(spark, f"{data_root}/sf0.001"))
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, name
 
 
@@ -78,3 +78,19 @@ def test_channel_filter_reaches_the_keyed_store_scan(spark, data_root, scratch):
     finally:
         spark.conf.unset("spark.sql.maxMetadataStringLength")
     assert "EqualTo(channel,GDT)" in plan[plan.index("PushedFilters"):]
+
+
+def test_calendar_jobs_push_the_year_to_the_scan(spark, data_root):
+    for name in ("rollup_tags_monthly_year", "series_monthly_summaries"):
+        plan = _plan(getattr(queries, name)(spark, f"{data_root}/sf0.001"))
+        assert "GreaterThan(date" in plan and "LessThanOrEqual(date" in plan, name
+
+
+def test_store_reads_of_a_period_open_only_its_days(spark, data_root, scratch):
+    from tagrollup.sources import keyed
+
+    store = keyed.daily_store(scratch)
+    store.upsert(tables.meter_days(spark, f"{data_root}/sf0.001").dropDuplicates(["source", "channel", "date"]))
+    period = Period.parse("2025-11-01T00:00+01:00", "2025-11-03T00:00+01:00")
+    plan = _plan(store.read(spark, period))
+    assert "PartitionFilters: [isnotnull(day" in plan

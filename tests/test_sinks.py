@@ -161,3 +161,28 @@ def test_strict_loads_fail_on_malformed_lines(spark, scratch):
     store = jobs.load_measurements(lines, f"{scratch}/store", f"{scratch}/q")
     assert store.count() == 1
     assert jobs.feed_quarantine_table(f"{scratch}/q").read(spark).first()["reason"] == "bad_epoch"
+
+
+def test_rows_survive_an_upsert_stopped_between_removal_and_rename(spark, scratch, monkeypatch):
+    from datetime import datetime
+
+    def day(source, total):
+        return source, "GDT", datetime(2025, 11, 2), total, 1.0, 1.0, 1
+
+    store = keyed.daily_store(scratch)
+    schema = store.schema
+    store.upsert(spark.createDataFrame([day("a", 1.0), day("b", 2.0)], schema))
+    write = keyed.KeyedTable._write
+
+    def stopped(self, rows, mode):
+        self._clear(spark, ("2025-11-02",))
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(keyed.KeyedTable, "_write", stopped)
+    with pytest.raises(RuntimeError):
+        store.upsert(spark.createDataFrame([day("b", 3.0)], schema))
+    assert store.read(spark).count() == 0
+    monkeypatch.setattr(keyed.KeyedTable, "_write", write)
+    for _ in range(2):
+        store.upsert(spark.createDataFrame([day("c", 4.0)], schema))
+        assert {(r.source, r.sum_value) for r in store.read(spark).collect()} == {("a", 1.0), ("b", 3.0), ("c", 4.0)}
