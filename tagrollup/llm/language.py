@@ -7,10 +7,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagrollup.llm.texts import map_texts
+from tagrollup.llm.texts import map_texts, pick_of_each
 
 #: Trigrams hash to this many buckets.
 BUCKETS = 1 << 15
@@ -60,9 +60,8 @@ def fit(docs: DataFrame, per_language: int = 2000) -> LanguageModel:
     model. Their trigrams are counted in Spark; the driver receives one count per language
     and bucket.
     """
-    chosen = (docs.where(F.col("lang").isNotNull()).select(F.col("doc_id").alias("_doc_id"), "lang")
-              .withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("_doc_id"), "_doc_id")))
-              .where(F.col("n") <= per_language).select("_doc_id").distinct())
+    known = docs.where(F.col("lang").isNotNull()).select(F.col("doc_id").alias("_doc_id"), "lang")
+    chosen = F.broadcast(pick_of_each(known, "lang", per_language).select("_doc_id").distinct())
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     sample = labelled.join(chosen, labelled["doc_id"].eqNullSafe(chosen["_doc_id"]), "left_semi")
 
@@ -102,6 +101,14 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 def drop_unidentified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
     """The documents whose language the model can tell, with a posterior of at least ``min_score``."""
-    rejected = predict(docs, model).where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < min_score))
-    return docs.join(rejected.select(F.col("doc_id").alias("_doc_id")),
-                     F.col("doc_id").eqNullSafe(F.col("_doc_id")), "left_anti")
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
+
+    def told(text: bytes | None) -> bool:
+        lang, score = identify(text and text.decode("utf-8", "replace"), *shared.value)
+        return lang != UNKNOWN and score >= min_score
+
+    @F.pandas_udf("boolean")
+    def identified(texts: pd.Series) -> pd.Series:
+        return pd.Series([told(text) for text in texts], dtype=bool)
+
+    return docs.where(identified(F.col("text").cast("string").cast("binary")))

@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagrollup.llm.texts import WordIds, map_texts
+from tagrollup.llm.texts import WordIds, low_hash, map_texts
 from tagrollup.session import checkpointed
 
 BUCKETS = 1 << 14
@@ -138,8 +138,9 @@ def fit(docs: DataFrame, sample: int = 10_000) -> QualityModel:
     digits = 3 ** np.arange(len(HEURISTICS))[::-1]
     accuracy = estimate(totals["votes"].to_numpy()[:, None] // digits % 3, totals["count"].to_numpy(float))
 
-    chosen = voted.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).select(F.col("doc_id").alias("_doc_id"), "votes")
-    picked = docs.select("doc_id", "text").join(chosen, F.col("doc_id").eqNullSafe(F.col("_doc_id")))
+    low = voted.where(low_hash("doc_id", sample, int(totals["count"].sum())))
+    chosen = low.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).select(F.col("doc_id").alias("_doc_id"), "votes")
+    picked = docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id").eqNullSafe(F.col("_doc_id")))
 
     def count(batches):
         ids = ShapeIds(BUCKETS)

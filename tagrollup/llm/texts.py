@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Space and U+0009 to U+000D.
@@ -76,6 +76,23 @@ def in_sample(doc_id: Column, folds: int, held: int) -> Column:
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % folds != held
 
 
+def low_hash(key: str, most: int, size: Column | int) -> Column:
+    """True for rows that may hold one of the ``most`` lowest hashes of ``key`` among ``size`` rows.
+
+    Hashes are evenly spread, so about twice as many rows pass. Ranking only those is little work
+    for one task, however many rows there are.
+    """
+    return (F.xxhash64(key) / F.lit(2.0 ** 64) + 0.5) * size < 2 * most + 100
+
+
+def pick_of_each(rows: DataFrame, by: str, most: int, key: str = "_doc_id") -> DataFrame:
+    """Up to ``most`` rows of each of the few values of ``by``, those with the lowest hashes of ``key``."""
+    sizes = rows.groupBy(by).agg(F.count("*").alias("_size"))
+    nth = F.row_number().over(Window.partitionBy(by).orderBy(F.xxhash64(key), key))
+    return (rows.join(F.broadcast(sizes), by).where(low_hash(key, most, F.col("_size")))
+            .withColumn("_nth", nth).where(F.col("_nth") <= most).drop("_size", "_nth"))
+
+
 class WordIds(dict):
     """Word -> hashed id below ``size``, remembered for up to ``keep`` words."""
 

@@ -12,10 +12,10 @@ from typing import NamedTuple
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagrollup.llm.texts import WordIds, map_texts
+from tagrollup.llm.texts import WordIds, map_texts, pick_of_each
 
 BUCKETS = 1 << 18
 STEM = 4
@@ -111,8 +111,7 @@ def fit(docs: DataFrame, labels: DataFrame, per_label: int = 3000) -> ToxicityMo
     """
     marked = labels.where(F.col("toxic").isin(0, 1)).select(F.col("doc_id").alias("_doc_id"), "toxic").distinct()
     marked = marked.join(docs.select("doc_id"), F.col("doc_id") == F.col("_doc_id"), "left_semi")
-    nth = F.row_number().over(Window.partitionBy("toxic").orderBy(F.xxhash64("_doc_id"), "_doc_id"))
-    chosen = marked.withColumn("_nth", nth).where(F.col("_nth") <= per_label)
+    chosen = F.broadcast(pick_of_each(marked, "toxic", per_label))
     sample = docs.select("doc_id", "text").join(chosen, F.col("doc_id") == F.col("_doc_id"))
 
     def each(batches):

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tagrollup.llm import mixing
 from tagrollup.llm.components import connected_components
-from tagrollup.llm.texts import portions, word_hashes, words
+from tagrollup.llm.texts import pick_of_each, portions, word_hashes, words
 
 TEXTS = [None, b"", b"  ", b"One two\tTWO\n\x0bone", "Ünder ünder x a".encode(), b"x" * 300_000 + b" x", b"a b a"]
 
@@ -50,3 +50,10 @@ def test_components_of_a_random_graph(spark):
 
 def test_components_of_nothing(spark):
     assert connected_components(spark.createDataFrame([], "a bigint, b bigint")).count() == 0
+
+
+def test_samples_hold_the_lowest_hashes_of_each_group(spark):
+    rows = spark.range(20_000).select(F.col("id").alias("_doc_id"), (F.col("id") % 100 == 0).alias("rare"))
+    hashed = rows.withColumn("h", F.xxhash64("_doc_id")).toPandas().sort_values("h")
+    got = {r["_doc_id"] for r in pick_of_each(rows, "rare", 300).collect()}
+    assert got == {i for _, group in hashed.groupby("rare") for i in group["_doc_id"][:300]}
