@@ -14,7 +14,7 @@ from ..functions import time
 from ..functions.time import DAY_US, Period
 from ..operators import rollups, versions
 from ..session import checkpointed
-from ..sources import exports, feed, keyed, tags as tag_text
+from ..sources import exports, feed, keyed, tags as tag_text, text_files
 
 
 class MalformedInputError(RuntimeError):
@@ -65,6 +65,21 @@ def load_tags(tag_lines: DataFrame, staged_path: str, quarantine_path: str,
     return staged.select(*schemas.columns(schemas.STAGED_TAGS))
 
 
+def load_measurement_files(spark: SparkSession, folder: str, store_path: str, quarantine_path: str) -> DataFrame:
+    """Load a folder of upload text files into the store, as ``load_measurements`` does with a table."""
+    return load_measurements(text_files.read_text_files(spark, folder), store_path, quarantine_path)
+
+
+def load_tag_files(spark: SparkSession, folder: str, staged_path: str, quarantine_path: str) -> DataFrame:
+    """Stage a folder of tag export text files as tuple text; short lines are quarantined with their place."""
+    lines = text_files.read_text_files(spark, folder)
+    staged = checkpointed(tag_text.stage_tags(lines, "file_name", "line_no"))
+    tag_text.write_staged_tags(staged, staged_path)
+    keyed.keyed_rows(quarantine_path, schemas.TAG_FILE_QUARANTINE, ["line_id"], "line_id").upsert(
+        tag_text.quarantine_tag_lines(lines, "line_no"))
+    return staged.select("file_name", "line_no", *schemas.columns(schemas.TAGS), "staged_line")
+
+
 # ---------------------------------------------------------------- consolidation sinks
 
 def export_daily(daily: DataFrame, tags: DataFrame, channel: str, period: Period, root: str,

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 from ..functions import time
-from ..operators import approx, filters, profiles, rollups, versions
+from ..operators import approx, filters, profiles, rollups, tag_history, versions
 from ..session import configure, scratch_path
 from ..sources import feed, tables, tags as tag_text
 from . import defaults, jobs
@@ -335,3 +335,9 @@ def backfill_daily_consolidations_year(spark: SparkSession, tables_dir: str) ->
     """Upsert per-tag summaries of every channel and local day of 2025 in one run."""
     daily, tags = _inputs(spark, tables_dir, "meter_days", "series_tags")
     return jobs.backfill_local_days(daily, tags, defaults.YEAR, scratch_path(spark, "cons"))
+
+
+def series_tag_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each series gained and lost each tag, over all dated tag exports."""
+    (exported,) = _inputs(spark, tables_dir, "tag_exports")
+    return tag_history.series_tag_history(exported)

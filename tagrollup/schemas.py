@@ -82,6 +82,16 @@ TAG_QUARANTINE = T.StructType([
     T.StructField("fields", T.IntegerType()),
 ])
 
+TAG_EXPORTS = T.StructType([
+    T.StructField("exported_at", T.TimestampType()),
+    *TAGS.fields,
+])
+
+TAG_FILE_QUARANTINE = T.StructType([
+    *TAG_QUARANTINE.fields,
+    T.StructField("line_no", T.IntegerType()),
+])
+
 EXPORT_ROWS = T.StructType([
     T.StructField("period_end", T.TimestampType()),
     T.StructField("tag_key", T.StringType()),

@@ -29,6 +29,12 @@ def _fs_and_path(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
+def plain_path(spark: SparkSession, path: str) -> str:
+    """The absolute path without scheme and host."""
+    fs, jpath = _fs_and_path(spark, path)
+    return fs.makeQualified(jpath).toUri().getPath()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, jpath = _fs_and_path(spark, path)
     return bool(fs.exists(jpath))

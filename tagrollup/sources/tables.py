@@ -12,6 +12,7 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     "tag_lines": schemas.TAG_LINES,
     "meter_days": schemas.DAILY,
     "series_tags": schemas.TAGS,
+    "tag_exports": schemas.TAG_EXPORTS,
 }
 
 
@@ -38,3 +39,7 @@ def meter_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def series_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "series_tags")
+
+
+def tag_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "tag_exports")

@@ -29,21 +29,24 @@ def _tag_columns(fields):
     ]
 
 
-def stage_tags(tag_feed: DataFrame) -> DataFrame:
-    """Well-formed tag lines as tag columns plus their staged tuple text."""
+def stage_tags(tag_feed: DataFrame, *places: str) -> DataFrame:
+    """Well-formed tag lines as tag columns plus their staged tuple text.
+
+    ``places`` are columns of the feed to keep beside ``line_id``.
+    """
     split = _with_fields(tag_feed).where(F.size("_fields") >= 4)
-    tags = split.select("line_id", *_tag_columns(F.col("_fields")))
+    tags = split.select("line_id", *places, *_tag_columns(F.col("_fields")))
     return tags.withColumn(
         "staged_line",
         text.format_tuple_row(F.col("source"), F.col("channel"), F.col("tag_key"), F.col("tag_value")),
     )
 
 
-def quarantine_tag_lines(tag_feed: DataFrame) -> DataFrame:
+def quarantine_tag_lines(tag_feed: DataFrame, *places: str) -> DataFrame:
     """Tag lines left with fewer than four fields, and how many remain."""
     split = _with_fields(tag_feed)
     return split.where(F.size("_fields") < 4).select(
-        "line_id", "file_name", "line", F.size("_fields").cast("int").alias("fields"))
+        "line_id", "file_name", "line", F.size("_fields").cast("int").alias("fields"), *places)
 
 
 def tags_from_staged_text(staged: DataFrame, column: str = "value") -> DataFrame:
