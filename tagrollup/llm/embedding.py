@@ -12,6 +12,7 @@ find candidates, and the share of agreeing bits verifies them.
 from __future__ import annotations
 
 import hashlib
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -25,21 +26,22 @@ from tagrollup.session import scratch_path
 
 #: Bits of a fingerprint.
 BITS = 512
-#: Characters after which a text's walk starts anew, so that long texts are read in parallel.
-BLOCK = 512
-STEPS = 2 * BLOCK
+#: Steps for which moves are drawn at once. The walk itself runs on from block to block.
+STEPS = 1024
 SEED = 20_240_601
-#: Blocks walked at once and characters read at once, which bound memory.
+#: Texts walked at once and characters read at once, which bound memory.
 ROWS = 1 << 13
 PORTION = 1 << 22
+#: So few texts walk faster one by one than side by side.
+FEW = 24
 
 
-def walk_tables() -> tuple[np.ndarray, np.ndarray]:
-    """``moves[t, c]``: 1 to step past a character of class c at step t; ``bits[k, c]``: its bit in sample k."""
-    rng = np.random.default_rng(SEED)
-    moves = rng.integers(0, 2, (STEPS, 256), np.uint8)
-    moves[:, 0] = 0  # class 0 is the end of a block
-    return moves, rng.integers(0, 2, (BITS, 256), np.uint8)
+@lru_cache(128)
+def walk_moves(block: int) -> np.ndarray:
+    """``moves[t, c]``: 1 to step past a character of class c at step t of a block of steps."""
+    moves = np.frombuffer(np.random.default_rng((SEED, block)).bytes(STEPS * 256), np.uint8).reshape(STEPS, 256) & 1
+    moves[:, 0] = 0  # class 0 is the end of a text
+    return moves
 
 
 def sample_records(length: int) -> list[np.ndarray]:
@@ -67,47 +69,58 @@ class Fingerprinter:
     """Fingerprints of many texts at once."""
 
     def __init__(self, longest: int = 1 << 40):
-        self.moves, self.bits = walk_tables()
+        #: ``bits[k, c]``: bit of a character of class c in sample k.
+        self.bits = np.random.default_rng(SEED).integers(0, 2, (BITS, 256), np.uint8)
         self.records = sample_records(longest)
 
     def samples(self, steps: np.ndarray) -> np.ndarray:
         """Sampled step of each bit (columns) for texts of so many steps (rows)."""
         return np.stack([r[np.searchsorted(r, steps, "left") - 1] for r in self.records], axis=1)
 
-    def walk(self, blocks: np.ndarray) -> np.ndarray:
-        """Character class under the walk at each step (rows) of each block (columns)."""
-        width = blocks.shape[1]
-        flat, at = blocks.ravel(), np.arange(0, blocks.size, width)
-        seen = np.empty((STEPS, len(blocks)), np.uint8)
-        for step in range(STEPS):
-            np.take(flat, at, out=seen[step])
-            at += self.moves[step].take(seen[step])
-        return seen
+    def walk(self, classes: np.ndarray, at: np.ndarray, steps: np.ndarray, sampled: np.ndarray) -> np.ndarray:
+        """Character class under the walk at the ``sampled`` steps of each text.
+
+        Texts start ``at`` their places in ``classes`` and come in falling order of ``steps``, so those
+        that still walk in a block of steps are the first ones.
+        """
+        counts = np.searchsorted(-steps, -np.arange(0, steps[0], STEPS))
+        begins = np.cumsum(counts * STEPS) - counts * STEPS
+        seen = np.empty(int(counts.sum()) * STEPS, np.uint8)
+        for block, (begin, count) in enumerate(zip(begins.tolist(), counts.tolist())):
+            moves, now = walk_moves(block), at[:count]
+            under = seen[begin:begin + count * STEPS].reshape(STEPS, count)
+            if count > FEW:
+                for here, move in zip(under, moves):
+                    np.take(classes, now, out=here, mode="clip")
+                    now += move.take(here)
+                continue
+            rows = [move.tobytes() for move in moves]
+            for text, start in enumerate(now.tolist()):
+                ahead, place, found = classes[start:start + STEPS].tobytes(), 0, bytearray()
+                for move in rows:
+                    here = ahead[place]
+                    found.append(here)
+                    place += move[here]
+                under[:, text] = found
+                now[text] += place
+        block = sampled // STEPS
+        return seen[begins[block] + sampled % STEPS * counts[block] + np.arange(len(at))[:, None]]
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         """One fingerprint of ``BITS`` bits a text. An empty text gives all zeros."""
-        codes = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32)
+        codes = np.frombuffer("\0".join([*texts, ""]).encode("utf-32-le", "surrogatepass"), np.uint32)
         classes = (codes * np.uint32(0x9E3779B1) >> np.uint32(24)).astype(np.uint8)
         np.maximum(classes, 1, out=classes)
         sizes = np.array([len(text) for text in texts], np.int64)
-        starts = np.cumsum(sizes) - sizes
-        counts = -(-sizes // BLOCK)
-        first = np.cumsum(counts) - counts
-        text_of = np.repeat(np.arange(len(texts)), counts)
-        begins = starts[text_of] + (np.arange(len(text_of)) - first[text_of]) * BLOCK
-        lengths = np.minimum(BLOCK, starts[text_of] + sizes[text_of] - begins)
-
-        sampled = self.samples(np.maximum(2 * sizes, 1))
-        block = first[:, None] + sampled // STEPS
-        step = sampled % STEPS
-        emitted = np.zeros(sampled.shape, np.uint8)
-        for low in range(0, len(begins), ROWS):
-            high = min(low + ROWS, len(begins))
-            inside = np.arange(BLOCK + 1)[None, :]
-            places = np.minimum(begins[low:high, None] + inside, len(classes) - 1)
-            blocks = np.where(inside < lengths[low:high, None], classes[places], 0).astype(np.uint8)
-            here = (block >= low) & (block < high) & (sizes > 0)[:, None]
-            emitted[here] = self.walk(blocks)[step[here], block[here] - low]
+        ends = np.cumsum(sizes + 1) - 1
+        classes[ends] = 0
+
+        steps = np.maximum(2 * sizes, 1)
+        order = np.argsort(-steps, kind="stable")
+        emitted = np.zeros((len(texts), BITS), np.uint8)
+        for low in range(0, len(texts), ROWS):
+            part = order[low:low + ROWS]
+            emitted[part] = self.walk(classes, (ends - sizes)[part], steps[part], self.samples(steps[part]))
         drawn = self.bits[np.arange(BITS)[None, :], emitted]
         drawn[sizes == 0] = 0
         return [row.tobytes() for row in np.packbits(drawn, axis=1)]
