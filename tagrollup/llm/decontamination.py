@@ -5,12 +5,15 @@ decomposition, whose one pass over the passages runs in Spark, gives its main di
 Windows of every document are compared with pieces of every benchmark item by cosine in
 that space. What looks alike is then checked word by word: how much of the item the document
 holds in order, and whether it holds the item's answer.
+
+The text around an item shorter than a window would hide it there. Such items are looked up by
+pairs of neighbouring words and checked in the same way.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -116,7 +119,7 @@ class Items(NamedTuple):
     words: list[list[bytes]]
     #: The words of the last sentence, or the last words where it is short.
     answers: list[list[bytes]]
-    piece_item: np.ndarray
+    #: Vectors of the start, middle and end of each item.
     pieces: np.ndarray
 
 
@@ -124,24 +127,25 @@ def _units(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
 
 
+def _latent(passage: list[bytes], weighted: np.ndarray) -> np.ndarray:
+    return _units(weighted[buckets_of([b" ".join(passage)], 1)[0]].sum(axis=(0, 1))[None])[0]
+
+
 def read_items(rows: list[tuple[int, str]], weighted: np.ndarray) -> Items:
     """Items with at least three words, each with a piece at its start, middle and end."""
-    ids, found, answers, piece_item, pieces = [], [], [], [], []
+    ids, found, answers, pieces = [], [], [], []
     for item_id, text in rows:
         raw = (text or "").encode("utf-8", "replace")
         item = words(raw)
         if len(item) < 3:
             continue
         last = words(re.split(rb"[.?!]\s+", raw.strip())[-1])
-        number = len(ids)
         ids.append(item_id)
         found.append(item)
         answers.append(item[-max(len(last), 5):])
         ends = max(0, len(item) - PASSAGE)
-        for start in sorted({0, ends // 2, ends}):
-            piece_item.append(number)
-            pieces.append(weighted[buckets_of([b" ".join(item[start:start + PASSAGE])], 1)[0]].sum(axis=(0, 1)))
-    return Items(ids, found, answers, np.array(piece_item, int), _units(np.array(pieces).reshape(-1, RANK)))
+        pieces += [_latent(item[start:start + PASSAGE], weighted) for start in (0, ends // 2, ends)]
+    return Items(ids, found, answers, np.array(pieces, np.float32).reshape(-1, 3, RANK))
 
 
 def common_words(a: list[bytes], b: list[bytes]) -> int:
@@ -150,8 +154,8 @@ def common_words(a: list[bytes], b: list[bytes]) -> int:
     for i, word in enumerate(a):
         places[word] = places.get(word, 0) | 1 << i
     full = row = (1 << len(a)) - 1
-    for word in b:
-        hit = row & places.get(word, 0)
+    for hit in filter(None, map(places.get, b)):
+        hit &= row
         row = (row + hit | row - hit) & full
     return len(a) - row.bit_count()
 
@@ -174,42 +178,52 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_cosine: float = 0.9, c
     shared = spark.sparkContext.broadcast((weighted, tuple(read_items(rows, weighted))))
 
     def each(batches):
-        weighted, (item_ids, items, answers, piece_item, pieces) = shared.value
-        member = np.zeros((len(pieces), BUCKETS), bool)
-        for piece, number in enumerate(piece_item):
-            member[piece, buckets_of([b" ".join(items[number])], 1)[0]] = True
-        needed = np.array([reworded * min(PASSAGE, len(items[number])) for number in piece_item])
+        weighted, items = shared.value
+        items = Items(*items)
+        member = np.zeros((BUCKETS, len(items.ids)), np.uint8)
+        for number, item in enumerate(items.words):
+            member[buckets_of([b" ".join(item)], 1)[0], number] = 1
+        pairs = _item_pairs(items)
         for (doc_ids,), texts in batches:
             out = {name: [] for name in ("doc_id", "item_id", "cosine", "item_share", "answer_share")}
-            for part in portions(texts, PORTION) if len(pieces) else ():
-                alike: dict[int, dict[tuple[int, int], float]] = defaultdict(dict)
-                for text, start, piece, cosine in _alike(texts[part], weighted, pieces, min_cosine, member, needed):
-                    alike[part.start + text][start, int(piece_item[piece])] = cosine
-                for row, windows in alike.items():
-                    found, best = words(texts[row]), {}
-                    for (start, number), cosine in windows.items():
-                        item, answer = items[number], answers[number]
-                        around = found[max(0, start - len(item)):start + PASSAGE + len(item)]
-                        share = common_words(item, around) / len(item)
-                        answered = common_words(answer, around) / len(answer)
-                        if share >= copied or share >= reworded and answered >= copied:
-                            best[number] = max(best.get(number, (0.0, 0.0, 0.0)), (share, answered, cosine))
-                    for number, (share, answered, cosine) in best.items():
-                        for name, value in zip(out, (doc_ids[row], item_ids[number], cosine, share, answered)):
-                            out[name].append(value)
+            for part in portions(texts, PORTION) if items.ids else ():
+                best: dict[tuple[int, int], tuple[float, float, float]] = {}
+                split: dict[int, list[bytes]] = {}
+                places = [*_alike(texts[part], weighted, items, min_cosine, member, reworded), *_paired(texts[part], items, pairs)]
+                checked, common, until = None, 0, 0
+                for text, number, low, high, cosine in sorted(places, key=itemgetter(0, 1, 2)):
+                    least = min(copied, reworded) * len(items.words[number])
+                    # Each word further on adds at most one to what the last place had in common.
+                    if checked == (text, number) and common + high - until < least:
+                        continue
+                    if text not in split:
+                        split[text] = words(texts[part.start + text])
+                    item, answer, around = items.words[number], items.answers[number], split[text][max(0, low):high]
+                    checked, common, until = (text, number), common_words(item, around), high
+                    if common < least:
+                        continue
+                    share = common / len(item)
+                    answered = common_words(answer, around) / len(answer)
+                    if share >= copied or share >= reworded and answered >= copied:
+                        if cosine is None:
+                            cosine = float(_latent(around, weighted) @ items.pieces[number, 0])
+                        best[text, number] = max(best.get((text, number), (0.0, 0.0, -1.0)), (share, answered, cosine))
+                for (text, number), (share, answered, cosine) in best.items():
+                    for name, value in zip(out, (doc_ids[part.start + text], items.ids[number], cosine, share, answered)):
+                        out[name].append(value)
             yield out
 
     return map_texts(docs, each, "doc_id bigint, item_id bigint, cosine double, item_share double, answer_share double",
                      "doc_id")
 
 
-def _alike(texts: list[bytes | None], weighted: np.ndarray, pieces: np.ndarray, min_cosine: float,
-           member: np.ndarray, needed: np.ndarray):
-    """Windows and pieces at least ``min_cosine`` alike: number of the text, first word, piece, cosine.
+def _alike(texts: list[bytes | None], weighted: np.ndarray, items: Items, min_cosine: float, member: np.ndarray,
+           reworded: float):
+    """Where items may be, by windows ``min_cosine`` alike: text, item, first and last word to check, cosine.
 
     Windows start every ``STRIDE`` words. Sums over strides are taken first and shared by the
-    windows that overlap there. A window with fewer than ``needed`` words of the piece's item,
-    as ``member`` tells, cannot hold enough of them in order and is passed over.
+    windows that overlap there. A window in which less than ``reworded`` of the words are the
+    item's, as ``member`` tells, cannot hold enough of them in order and is passed over.
     """
     table, rows = buckets_of(texts, STRIDE)
     reach = PASSAGE // STRIDE
@@ -218,17 +232,61 @@ def _alike(texts: list[bytes | None], weighted: np.ndarray, pieces: np.ndarray,
     for buckets in table.T:
         sums += weighted[buckets]
     first = np.cumsum(rows) - rows
-    for low in range(0, len(table) - reach, 1 << 12):
-        high = min(low + (1 << 12), len(table) - reach)
-        cosines = _units(sum(sums[low + k:high + k] for k in range(reach))) @ pieces.T
-        window, piece = np.divmod(np.flatnonzero(cosines.ravel() >= min_cosine), len(pieces))
-        shared = sum(member[piece, table[low + window + k, i]].astype(np.int8)
-                     for k in range(reach) for i in range(STRIDE))
-        kept = shared >= needed[piece]
-        window, piece = window[kept], piece[kept]
+    sizes = np.array([len(item) for item in items.words])
+    long = np.flatnonzero(sizes >= PASSAGE)
+    member = np.ascontiguousarray(member[:, long])
+    for low in range(0, len(table) - reach if len(long) else 0, 1 << 10):
+        high = min(low + (1 << 10), len(table) - reach)
+        strides = sum(member[buckets] for buckets in table[low:high + reach - 1].T)
+        shared = sum(strides[k:k + high - low] for k in range(reach))
+        window, number = np.divmod(np.flatnonzero(shared.ravel() >= reworded * PASSAGE), len(long))
+        number = long[number]
+        vectors = _units(sum(sums[low + k:high + k] for k in range(reach)))
+        cosines = np.einsum("wr,wpr->wp", vectors[window], items.pieces[number]).max(axis=1)
+        kept = cosines >= min_cosine
+        window, number = window[kept], number[kept]
         text = np.searchsorted(first, low + window, "right") - 1
-        yield from zip(text.tolist(), ((low + window - first[text]) * STRIDE).tolist(), piece.tolist(),
-                       cosines[window, piece].tolist())
+        start = (low + window - first[text]) * STRIDE
+        yield from zip(text.tolist(), number.tolist(), (start - sizes[number]).tolist(),
+                       (start + PASSAGE + sizes[number]).tolist(), cosines[kept].tolist())
+
+
+def _pair_hashes(hashes: np.ndarray) -> np.ndarray:
+    return hashes[:-1] * np.uint64(0x9E3779B97F4A7C15) + hashes[1:]
+
+
+def _item_pairs(items: Items) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted hashes of neighbouring words in items shorter than a window, with the item and place of each."""
+    found = [(pair, number, place) for number, item in enumerate(items.words) if len(item) < PASSAGE
+             for place, pair in enumerate(_pair_hashes(word_hashes([b" ".join(item)])[0]).tolist())]
+    found.sort()
+    return (np.array([pair for pair, _, _ in found], np.uint64), np.array([number for _, number, _ in found], int),
+            np.array([place for _, _, place in found], int))
+
+
+def _paired(texts: list[bytes | None], items: Items, pairs: tuple[np.ndarray, np.ndarray, np.ndarray]):
+    """Where short items may be, as ``_alike`` gives it but without a cosine.
+
+    A copy with a fifth of an item's or its answer's words replaced still has two of them side by side. Half as many
+    words as the item has may have been slipped in.
+    """
+    keys, numbers, offsets = pairs
+    if not len(keys):
+        return
+    hashes, counts = word_hashes(texts)
+    found = _pair_hashes(hashes)
+    likely = np.zeros(1 << 16, bool)
+    likely[keys >> np.uint64(48)] = True
+    at = np.flatnonzero(likely[found >> np.uint64(48)])
+    low, high = (np.searchsorted(keys, found[at], side) for side in ("left", "right"))
+    many = high - low
+    entry = np.arange(many.sum()) + np.repeat(low - (np.cumsum(many) - many), many)
+    ends = np.cumsum(counts)
+    text = np.searchsorted(ends, at, "right")
+    start = np.repeat(at - (ends - counts)[text], many) - offsets[entry]
+    for text, number, start in sorted(set(zip(np.repeat(text, many).tolist(), numbers[entry].tolist(), start.tolist()))):
+        size = len(items.words[number])
+        yield text, number, start - size // 2, start + size + size // 2, None
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
