@@ -160,7 +160,7 @@ def common_words(a: list[bytes], b: list[bytes]) -> int:
     return len(a) - row.bit_count()
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, min_cosine: float = 0.9, copied: float = 0.8,
+def find_leaks(docs: DataFrame, benchmark: DataFrame, min_cosine: float = 0.7, copied: float = 0.8,
                reworded: float = 0.5, max_items: int = 100_000) -> DataFrame:
     """``(doc_id, item_id, cosine, item_share, answer_share)`` for every benchmark item in a document.
 
