@@ -14,6 +14,8 @@ import binascii
 import hashlib
 import re
 import zlib
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -32,8 +34,10 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 LONG_RUN = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 UNICODE = re.compile(r"(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}|\\U[0-9A-Fa-f]{8})+")
-#: Inflated data is read up to this many bytes a layer, so that a few bytes cannot fill a task's memory.
-LAYER_BYTES = 1 << 26
+#: Inflated data is read to its end in layers of about this many bytes, so that a few bytes cannot fill a task's memory.
+LAYER_BYTES = 1 << 22
+#: Characters that no secret and no encoding contains, after which inflated data is cut.
+BREAKS = (b"\n", b"\r", b"\t", b"\0", b",", b";")
 
 Spans = set[tuple[int, int, int]]
 
@@ -61,19 +65,69 @@ def _ununicode(run: str) -> str:
     return units.decode("utf-16-le", "replace")
 
 
-def _unbase64(run: str) -> str | None:
-    """Text inside a base64 run, inflated if it is compressed; None when there is no text."""
+def _compressed(data: bytes) -> bool:
+    """Whether data begins as gzip or zlib files do; a text may begin with an x, too."""
+    return data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and not data[:64].isascii()
+
+
+def _inflate(parts: Iterable[bytes]) -> Iterator[bytes]:
+    """What compressed data holds, up to its end or to where it is damaged."""
+    machine = zlib.decompressobj(47)
+    try:
+        for part in parts:
+            while part:
+                if machine.eof:  # another file follows in the same data
+                    machine = zlib.decompressobj(47)
+                if found := machine.decompress(part, 1 << 18):
+                    yield found
+                part = machine.unused_data if machine.eof else machine.unconsumed_tail
+        if found := machine.flush():
+            yield found
+    except zlib.error:
+        return
+
+
+def _unwrap(data: bytes) -> Iterator[bytes] | None:
+    """``data`` in parts with every compression around it undone; None if there is none."""
+    first, rest, seen = data, iter(()), set()
+    while _compressed(first) and first not in seen:  # data can inflate to itself
+        inner = _inflate(chain([first], rest))
+        if (start := next(inner, None)) is None:
+            break
+        seen.add(first)
+        first, rest = start, inner
+    return chain([first], rest) if seen else None
+
+
+def _layers(parts: Iterable[bytes]) -> Iterator[bytes]:
+    """Parts joined to layers that cut no secret and no encoding in two."""
+    held: list[bytes] = []
+    size = 0
+    for part in parts:
+        size += len(part)
+        cut = max(map(part.rfind, BREAKS)) + 1 if size >= LAYER_BYTES else 0
+        if cut:
+            yield b"".join([*held, part[:cut]])
+            held, size = [], len(part) - cut
+        held.append(part[cut:])
+    yield b"".join(held)
+
+
+def _unbase64(run: str) -> Iterator[str]:
+    """Text inside a base64 run, inflated if it is compressed; nothing when there is no text."""
     body = run.rstrip("=").replace("-", "+").replace("_", "/")
     if len(body) % 4 == 1:
-        return None
+        return
     try:
         data = base64.b64decode(body + "=" * (-len(body) % 4))
-        if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78":
-            data = zlib.decompressobj(47).decompress(data, LAYER_BYTES)
-        text = data.decode("utf-8")
-    except (binascii.Error, UnicodeDecodeError, zlib.error):
-        return None
-    return text if text and sum(map(str.isprintable, text[:200])) * 10 >= 9 * len(text[:200]) else None
+    except binascii.Error:
+        return
+    for layer in _layers(_unwrap(data) or ()):
+        yield layer.decode("utf-8", "replace")
+    try:
+        yield data.decode("utf-8")
+    except UnicodeDecodeError:
+        return
 
 
 def _replaced(text: str, starts: np.ndarray, ends: np.ndarray, pattern: re.Pattern, decode) -> tuple:
@@ -89,6 +143,21 @@ def _replaced(text: str, starts: np.ndarray, ends: np.ndarray, pattern: re.Patte
     return "".join([*parts, text[done:]]), np.concatenate([*first, starts[done:]]), np.concatenate([*last, ends[done:]])
 
 
+def _undone(text: str, raw: bytes, runs: list[re.Match], starts: np.ndarray | None, ends: np.ndarray | None) -> Iterator[tuple]:
+    """Further layers of one layer, each with the start and end in the document of every character."""
+    for run in runs:
+        a, b = run.span()
+        span = (a, b) if starts is None else (int(starts[a]), int(ends[b - 1]))
+        for plain in _unbase64(run[0]):
+            yield plain, np.broadcast_to(span[0], len(plain)), np.broadcast_to(span[1], len(plain))
+    for mark, pattern, decode in ((b"%", PERCENT, _unpercent), (b"\\", UNICODE, _ununicode)):
+        if mark in raw and pattern.search(text):
+            if starts is None:
+                starts = np.arange(len(text))
+                ends = starts + 1
+            yield _replaced(text, starts, ends, pattern, decode)
+
+
 def find_secrets(raw: bytes | None) -> tuple[Spans, Spans]:
     """Spans found in the text as it stands, and spans found in any layer, those included."""
     raw = raw or b""
@@ -98,31 +167,21 @@ def find_secrets(raw: bytes | None) -> tuple[Spans, Spans]:
     if b"%" not in raw and b"\\" not in raw and not runs:
         return base, base
     found, seen = set(base), {hashlib.sha256(raw).digest()}
-    work = [(text, raw, runs, None, None)]
+    work = [_undone(text, raw, runs, None, None)]
     while work:
-        text, raw, runs, starts, ends = work.pop()
-        layers = []
-        for run in runs:
-            if (plain := _unbase64(run[0])) is not None:
-                a, b = run.start(), run.end()
-                span = (a, b) if starts is None else (int(starts[a]), int(ends[b - 1]))
-                layers.append((plain, np.full(len(plain), span[0]), np.full(len(plain), span[1])))
-        for mark, pattern, decode in ((b"%", PERCENT, _unpercent), (b"\\", UNICODE, _ununicode)):
-            if mark in raw and pattern.search(text):
-                if starts is None:
-                    starts = np.arange(len(text))
-                    ends = starts + 1
-                layers.append(_replaced(text, starts, ends, pattern, decode))
-        for plain, first, last in layers:
-            data = plain.encode("utf-8", "replace")
-            # The same text may hide in several places, so a layer is known by its place too.
-            place = (hashlib.sha256(data).digest(), int(first[0]), int(last[-1])) if plain else None
-            if place is None or place in seen:
-                continue
-            seen.add(place)
-            inner = list(LONG_RUN.finditer(plain))
-            found |= {(int(first[a]), kind, int(last[b - 1])) for a, kind, b in scan(plain, data, inner)}
-            work.append((plain, data, inner, first, last))
+        if (layer := next(work[-1], None)) is None:
+            work.pop()
+            continue
+        plain, first, last = layer
+        data = plain.encode("utf-8", "replace")
+        # The same text may hide in several places, so a layer is known by its place too.
+        place = (hashlib.sha256(data).digest(), int(first[0]), int(last[-1])) if plain else None
+        if place is None or place in seen:
+            continue
+        seen.add(place)
+        inner = list(LONG_RUN.finditer(plain))
+        found |= {(int(first[a]), kind, int(last[b - 1])) for a, kind, b in scan(plain, data, inner)}
+        work.append(_undone(plain, data, inner, first, last))
     return base, found
 
 
