@@ -1,7 +1,7 @@
 """Operators that prepare a text corpus for training language models.
 
 Each module holds one operator with its own interface; ``queries`` applies them
-to the tables ``documents``, ``benchmark`` and ``labels`` of a folder.
+to the tables ``documents``, ``benchmark``, ``labels`` and ``pages`` of a folder.
 """
 
 import sys

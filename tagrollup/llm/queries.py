@@ -1,4 +1,4 @@
-"""The text operators applied to the tables ``documents``, ``benchmark`` and ``labels``.
+"""The text operators applied to the tables ``documents``, ``benchmark``, ``labels`` and ``pages``.
 
 Each query is a function ``(spark, tables_dir)`` over whole tables with fixed parameters.
 """
@@ -8,8 +8,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagrollup.llm import decontamination, embedding, language, language_model, line_dedup, mixing, quality, secret_scan, simhash, toxicity
+from tagrollup.llm import (decontamination, embedding, language, language_model, line_dedup, mixing, quality,
+                           resampling, search, secret_scan, simhash, toxicity, warc)
 from tagrollup.llm.texts import in_sample
+from tagrollup.session import scratch_path
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -91,3 +93,20 @@ def document_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
     return language_model.score(docs, model, counts).select(
         "doc_id", (~in_sample(F.col("doc_id"), 10, 0)).alias("held_out"), "n_tokens", "n_known",
         F.lit(model.tokens).cast("bigint").alias("train_tokens"), "base_score", "score")
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that rank highest for each benchmark item."""
+    return search.search(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"), k=50)
+
+
+def benchmark_resampling(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn so that their words are distributed like the benchmark's."""
+    return resampling.resample(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"), percent=25, min_words=20)
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What WARC archives of all pages hold, read back from the files."""
+    path = scratch_path(spark, "warc")
+    warc.write_archives(_table(spark, tables_dir, "pages"), path)
+    return warc.read_archives(spark, path)
