@@ -52,6 +52,24 @@ def delete_own(spark: SparkSession, path: str) -> None:
     fs.delete(jpath, True)
 
 
+def rename(spark: SparkSession, path: str, to: str) -> None:
+    """Move a file or folder that the caller has written in this run; fails if ``to`` exists."""
+    fs, jpath = _fs_and_path(spark, path)
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(to)
+    fs.mkdirs(target.getParent())
+    if fs.exists(target) or not fs.rename(jpath, target):
+        raise FileExistsError(f"cannot move {path} to {to}")
+
+
+def children(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders directly under ``path``, bookkeeping left out; none if it's missing."""
+    if not exists(spark, path):
+        return []
+    fs, jpath = _fs_and_path(spark, path)
+    names = [status.getPath().getName() for status in fs.listStatus(jpath)]
+    return sorted(name for name in names if not name.startswith(("_", ".")))
+
+
 def has_data(spark: SparkSession, path: str) -> bool:
     """True when the folder exists and holds anything but bookkeeping files."""
     if not exists(spark, path):
