@@ -1,7 +1,7 @@
 """Small driver-side file-system helpers over Hadoop's FileSystem API.
 
-They only look at directory listings (existence and partition folder
-names); no data passes through them.
+They look at directory listings, move folders and keep small notes; no data
+passes through them.
 """
 
 from __future__ import annotations
@@ -46,6 +46,26 @@ def mark(spark: SparkSession, path: str) -> None:
     fs.create(jpath, True).close()
 
 
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file."""
+    fs, jpath = _fs_and_path(spark, path)
+    out = fs.create(jpath, True)
+    out.write(text.encode())
+    out.close()
+
+
+def read_note(spark: SparkSession, path: str) -> str | None:
+    """What ``write_note`` wrote, None without such a file."""
+    fs, jpath = _fs_and_path(spark, path)
+    if not fs.exists(jpath):
+        return None
+    stream = fs.open(jpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
 def delete_own(spark: SparkSession, path: str) -> None:
     """Delete a folder that the caller has written in this run."""
     fs, jpath = _fs_and_path(spark, path)

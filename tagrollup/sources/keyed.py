@@ -8,12 +8,14 @@ the same batch leaves the table unchanged.  The merged rows are first
 written to a ``_pending`` folder inside the table, which readers skip.  An
 overwrite removes a partition before the new one takes its place, so a stop
 in between loses stored rows from the table, but not from ``_pending``: the
-next upsert first writes a complete pending batch again.  The scheme assumes
-one writer at a time and is not atomic across partitions.
+next upsert first puts a complete pending batch in place, and empties the
+partitions that it leaves without rows.  The scheme assumes one writer at a
+time and is not atomic across partitions.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -118,12 +120,21 @@ class KeyedTable:
         data = [f for f in self.schema.fields if f.name not in self.partition_names]
         spark.createDataFrame([], T.StructType(data)).write.mode("overwrite").parquet(f"{self.path}/{sub}")
 
+    def _apply(self, spark: SparkSession, pending: str) -> None:
+        """Put a pending batch in place: its rows, and nothing in partitions it leaves empty."""
+        merged = spark.read.schema(self._stored_schema()).parquet(pending)
+        remaining = set(self.touched_partitions(merged))
+        self._write(merged, "overwrite")
+        replaced = {tuple(values) for values in json.loads(fs.read_note(spark, f"{pending}/_replaced") or "[]")}
+        for values in sorted(replaced - remaining):
+            self._clear(spark, values)
+
     def _finish_pending(self, spark: SparkSession) -> None:
-        """Write again what an interrupted run had merged but perhaps not put in place."""
+        """Put in place what an interrupted run had merged but perhaps not finished."""
         for batch in fs.partition_values(spark, f"{self.path}/_pending", "batch"):
             folder = f"{self.path}/_pending/batch={batch}"
             if fs.exists(spark, f"{folder}/_SUCCESS") and not fs.exists(spark, f"{folder}/_APPLIED"):
-                self._write(spark.read.schema(self._stored_schema()).parquet(folder), "overwrite")
+                self._apply(spark, folder)
                 fs.mark(spark, f"{folder}/_APPLIED")
 
     def upsert(self, batch: DataFrame) -> DataFrame:
@@ -132,40 +143,61 @@ class KeyedTable:
         The batch must hold one row per key.  Returns the batch rows as
         written, read from the checkpoint taken before the write.
         """
-        return self.replace(batch, scope=None)
+        return self.replace(batch)
 
-    def replace(self, batch: DataFrame, scope: Column | None,
-                scope_partitions: list[tuple[str, ...]] | None = None) -> DataFrame:
-        """Write the batch; stored rows with its keys, or matching ``scope``, go.
+    def replace(self, batch: DataFrame, scope: Column | None = None,
+                scope_partitions: list[tuple[str, ...]] | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """Write the batch; stored rows with its keys, with one of ``keys``, or matching ``scope``, go.
 
         ``scope`` is a predicate on stored rows inside ``scope_partitions``
-        (partition value tuples) that the batch supersedes as a whole, so rows
-        the batch no longer produces are removed too.  Rows outside the scope
-        and the batch keys stay untouched.
+        (partition value tuples), and ``keys`` a frame of keys, that the batch
+        supersedes as a whole, so rows the batch no longer produces are
+        removed too.  All other rows stay untouched.
         """
         spark = batch.sparkSession
         self._finish_pending(spark)
         staged = checkpointed(self.with_partitions(batch))
-        touched = sorted(set(self.touched_partitions(staged)) | set(scope_partitions or []))
+        superseded = staged.select(*self.key)
+        touched = set(self.touched_partitions(staged)) | set(scope_partitions or [])
+        if keys is not None:
+            touched |= {tuple(r) for r in keys.select(*[expr() for _, expr in self.partitions]).distinct().collect()}
+            superseded = superseded.union(keys.select(*self.key))
         if not self.exists(spark):
             if staged.take(1):
                 self._write(staged, "append")
             return staged.select(*self.columns)
-        stored = self.restrict_to(self.read_partitioned(spark), touched)
-        existing = set(self.touched_partitions(stored))
-        kept = stored.join(staged.select(*self.key), list(self.key), "left_anti")
+        if not touched:
+            return staged.select(*self.columns)
+        stored = self.restrict_to(self.read_partitioned(spark), sorted(touched))
+        kept = stored.join(superseded, list(self.key), "left_anti")
         if scope is not None:
             kept = kept.where(~F.coalesce(scope, F.lit(False)))
         pending = f"{self.path}/_pending/batch={uuid.uuid4().hex}"
-        kept.unionByName(staged).write.parquet(pending)
-        merged = spark.read.schema(self._stored_schema()).parquet(pending)
-        remaining = set(self.touched_partitions(merged))
-        self._write(merged, "overwrite")
-        for values in sorted(existing - remaining):
-            self._clear(spark, values)
+        fs.write_note(spark, f"{pending}/_replaced", json.dumps(sorted(self.touched_partitions(stored))))
+        kept.unionByName(staged).write.mode("append").parquet(pending)
+        self._apply(spark, pending)
         fs.delete_own(spark, pending)
         return staged.select(*self.columns)
 
+    def changes(self, batch: DataFrame) -> DataFrame:
+        """The batch rows that add a key or alter its values, with the stored values as ``old_<column>``.
+
+        Two NaNs, or two nulls, are equal.  Only the partitions that the batch
+        touches are read.  Upserting just these rows leaves the same table as
+        upserting the whole batch, and rewrites no partition in vain.
+        """
+        spark = batch.sparkSession
+        self._finish_pending(spark)
+        staged = checkpointed(self.with_partitions(batch))
+        values = [c for c in self.columns if c not in self.key]
+        stored = self.restrict_to(self.read_partitioned(spark), sorted(self.touched_partitions(staged))).select(
+            *self.key, *[F.col(c).alias(f"old_{c}") for c in values], F.lit(True).alias("_stored"))
+        differs = F.col("_stored").isNull()
+        for c in values:
+            differs = differs | ~F.col(c).eqNullSafe(F.col(f"old_{c}"))
+        return (staged.join(stored, list(self.key), "left").where(differs)
+                .select(*self.columns, *[f"old_{c}" for c in values]))
+
 
 def daily_store(path: str) -> KeyedTable:
     """The daily store keyed by (source, channel, date).
@@ -199,3 +231,8 @@ def keyed_rows(path: str, schema: T.StructType, key: list[str], bucket_column: s
     """A table keyed by an id, spread over hash buckets of that id (quarantines, staged tags)."""
     return KeyedTable(path, schema, tuple(key),
                       (("bucket", lambda: F.pmod(F.xxhash64(F.col(bucket_column)), F.lit(buckets)).cast("string")),))
+
+
+def tag_table(path: str) -> KeyedTable:
+    """Tag rows keyed by their series, repeats kept; a batch brings all tags of its series."""
+    return keyed_rows(path, schemas.TAGS, schemas.SERIES, "source")

@@ -186,3 +186,42 @@ def test_rows_survive_an_upsert_stopped_between_removal_and_rename(spark, scratc
     for _ in range(2):
         store.upsert(spark.createDataFrame([day("c", 4.0)], schema))
         assert {(r.source, r.sum_value) for r in store.read(spark).collect()} == {("a", 1.0), ("b", 3.0), ("c", 4.0)}
+
+
+@pytest.mark.parametrize("stop_at", ["_write", "_clear"])
+def test_no_removed_row_survives_a_replace_that_was_stopped(spark, scratch, monkeypatch, stop_at):
+    from datetime import datetime
+
+    def day(source, number):
+        return source, "GDT", datetime(2025, 11, number), 1.0, 1.0, 1.0, 1
+
+    store = keyed.daily_store(scratch)
+    store.upsert(spark.createDataFrame([day("a", 2), day("a", 3), day("b", 3), day("a", 4)], store.schema))
+    original = getattr(keyed.KeyedTable, stop_at)
+
+    def stopped(self, *args):
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(keyed.KeyedTable, stop_at, stopped)
+    with pytest.raises(RuntimeError):
+        store.replace(store.read(spark).limit(0), scope=F.col("source") == "a",
+                      scope_partitions=[("2025-11-02",), ("2025-11-03",), ("2025-11-04",)])
+    monkeypatch.setattr(keyed.KeyedTable, stop_at, original)
+    store.upsert(spark.createDataFrame([day("c", 9)], store.schema))
+    assert {(r.source, r.date.day) for r in store.read(spark).collect()} == {("b", 3), ("c", 9)}
+
+
+def test_replace_by_key_and_changes(spark, scratch):
+    from datetime import datetime
+
+    def day(source, total, top=1.0):
+        return source, "GDT", datetime(2025, 11, 2), total, None, top, 1
+
+    store = keyed.daily_store(scratch)
+    nan = float("nan")
+    store.upsert(spark.createDataFrame([day("a", 1.0, nan), day("b", 2.0), day("c", 3.0)], store.schema))
+    changed = store.changes(spark.createDataFrame([day("a", 1.0, nan), day("b", 2.5), day("d", 4.0)], store.schema))
+    assert {(r.source, r.sum_value, r.old_sum_value) for r in changed.collect()} == {("b", 2.5, 2.0), ("d", 4.0, None)}
+    gone = store.read(spark).where("source <> 'b'")
+    store.replace(spark.createDataFrame([day("c", 9.0)], store.schema), keys=gone)
+    assert {(r.source, r.sum_value) for r in store.read(spark).collect()} == {("b", 2.0), ("c", 9.0)}
