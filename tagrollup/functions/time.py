@@ -62,6 +62,12 @@ class Period:
     def parse(cls, start: str, end: str) -> "Period":
         return cls(parse_instant(start), parse_instant(end))
 
+    @classmethod
+    def between(cls, start_us: int, end_us: int) -> "Period":
+        """The period between two instants in epoch microseconds, at UTC."""
+        epoch = datetime(1970, 1, 1, tzinfo=timezone.utc)
+        return cls(epoch + timedelta(microseconds=start_us), epoch + timedelta(microseconds=end_us))
+
     @property
     def start_us(self) -> int:
         return epoch_micros(self.start)
@@ -131,8 +137,8 @@ def iso_label(ts: Column, minutes: int) -> Column:
 
 
 def parse_label(label: Column) -> Column:
-    """Parse an ISO-8601 label with its offset back into an instant."""
-    return F.to_timestamp(label, LABEL_PATTERN)
+    """Parse an ISO-8601 label with its offset back into an instant; null for other text."""
+    return F.try_to_timestamp(label, F.lit(LABEL_PATTERN))
 
 
 # ---------------------------------------------------------------- Central European time

@@ -20,7 +20,7 @@ def join_tags(summaries: DataFrame, tags: DataFrame) -> DataFrame:
     return summaries.join(tags.select(*SERIES, "tag_key", "tag_value"), SERIES, "inner")
 
 
-def weighted_tags(tags: DataFrame) -> DataFrame:
+def weighted_tags(tags: DataFrame, series: list[str] = SERIES) -> DataFrame:
     """Distinct tag rows with the number of copies of each (``copies``).
 
     Joining summaries to these instead of to every copy gives the same
@@ -28,12 +28,15 @@ def weighted_tags(tags: DataFrame) -> DataFrame:
     summary once per copy, so a tag row copied a million times costs one
     joined row, not a million.
     """
-    return tags.groupBy(*SERIES, "tag_key", "tag_value").agg(F.count(F.lit(1)).cast("long").alias("copies"))
+    return tags.groupBy(*series, "tag_key", "tag_value").agg(F.count(F.lit(1)).cast("long").alias("copies"))
 
 
-def join_weighted_tags(summaries: DataFrame, tags: DataFrame) -> DataFrame:
-    """Pair each summary with each distinct tag row of its series, carrying ``copies``."""
-    return summaries.join(weighted_tags(tags.select(*SERIES, "tag_key", "tag_value")), SERIES, "inner")
+def join_weighted_tags(summaries: DataFrame, tags: DataFrame, series: list[str] = SERIES) -> DataFrame:
+    """Pair each summary with each distinct tag row of its series, carrying ``copies``.
+
+    ``series`` may name more columns that both sides must share.
+    """
+    return summaries.join(weighted_tags(tags, series), series, "inner")
 
 
 def tag_pairs(tags: DataFrame, first_key: str, second_key: str,

@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 from ..functions import time
 from ..functions.summary import merge_columns
-from ..functions.time import Period
-from ..schemas import SERIES
-from . import filters, joins
+from ..functions.time import DAY_US, HOUR_US, Period
+from ..schemas import CONSOLIDATION_KEY, SERIES, TAG
+from . import calendar, filters, joins, tag_history
 
 CONSOLIDATION_COLUMNS = ["tag_key", "tag_value", "channel", "period_start", "period_end",
                          "sum_value", "min_value", "max_value", "sample_count"]
@@ -52,8 +52,8 @@ def tagged_facts(daily: DataFrame, tags: DataFrame, channel: str, period: Period
                          "sum_value", "min_value", "max_value", "sample_count")
 
 
-def _daily_rollup(facts: DataFrame, tags: DataFrame) -> DataFrame:
-    joined = joins.join_weighted_tags(facts, tags)
+def _daily_rollup(facts: DataFrame, tags: DataFrame, series: list[str] = SERIES) -> DataFrame:
+    joined = joins.join_weighted_tags(facts, tags, series)
     merged = joined.groupBy("tag_key", "tag_value", "channel", F.col("date").alias("period_end")).agg(
         *merge_columns("copies"))
     return merged.withColumn("period_start", time.day_start(F.col("period_end"))).select(*CONSOLIDATION_COLUMNS)
@@ -85,6 +85,67 @@ def rollup_tags_period(daily: DataFrame, tags: DataFrame, channel: str, period:
             .select(*CONSOLIDATION_COLUMNS))
 
 
+def rollup_valid_tags_daily(daily: DataFrame, tag_exports: DataFrame, channel: str, period: Period,
+                            excluded_keys: Iterable[str] = filters.EXCLUDED_TAG_KEYS,
+                            excluded_values: Iterable[str] = filters.EXCLUDED_TAG_VALUES) -> DataFrame:
+    """The daily rollup with the tags of the latest export taken no later than each day's end.
+
+    An export lists all tags known when it was taken, so a series that it
+    lacks has none, whatever earlier exports say.  The export of each day is
+    found once per day; summaries then meet their tags by equality.
+    """
+    days = calendar.day_calendar(daily.sparkSession, period).select("period_end")
+    valid = tag_history.latest_exports(tag_exports, days, "period_end").withColumnRenamed("period_end", "date")
+    facts = filters.filter_day_ends(filters.scan_daily(daily, channel, period), period).drop("period_start")
+    tags = filters.filter_tags(tag_exports, excluded_keys, excluded_values)
+    # One row per day of the range: small however large the store is.
+    dated = facts.join(F.broadcast(valid), "date")
+    used = tags.join(F.broadcast(valid.select("exported_at").distinct()), "exported_at", "left_semi")
+    return _daily_rollup(dated, used, [*SERIES, "exported_at"])
+
+
+#: Rows of up to this length are days, an autumn day with 25 hours included.
+LONGEST_DAY_US = 25 * HOUR_US
+
+
+def facts_in_periods(daily: DataFrame, periods: DataFrame) -> DataFrame:
+    """Each summary with every period of its channel that counts it, as ``period_start`` and ``period_end``.
+
+    ``periods`` holds ``channel, period_start, period_end``.  A day counts the
+    summaries stamped on its end, a longer period every stamp in ``(start, end]``.
+    Periods are dealt out over the UTC days they cover, so summaries find
+    them by equality.
+    """
+    start, end = time.micros(F.col("period_start")), time.micros(F.col("period_end"))
+    is_day = end - start <= F.lit(LONGEST_DAY_US)
+    last = time.floor_div(end, DAY_US)
+    first = F.when(is_day, last).otherwise(time.floor_div(start, DAY_US))
+    slots = periods.select("channel", "period_start", "period_end").distinct().select(
+        "*", is_day.alias("_is_day"), F.explode(F.sequence(first, last)).alias("_day"))
+    dated = daily.withColumn("_day", time.floor_div(time.micros(F.col("date")), DAY_US))
+    counted = F.when(F.col("_is_day"), F.col("date") == F.col("period_end")).otherwise(
+        (F.col("date") > F.col("period_start")) & (F.col("date") <= F.col("period_end")))
+    # One row per channel, period and day: bounded by the calendar, not by the store.
+    return dated.join(F.broadcast(slots), ["channel", "_day"]).where(counted).drop("_day", "_is_day")
+
+
+def recompute(daily: DataFrame, tags: DataFrame, wanted: DataFrame,
+              excluded_keys: Iterable[str] = filters.EXCLUDED_TAG_KEYS,
+              excluded_values: Iterable[str] = filters.EXCLUDED_TAG_VALUES) -> DataFrame:
+    """The consolidation rows with the keys in ``wanted``, days and longer periods, and no others.
+
+    Keys to which no summary contributes give no row.  A tag carries the set
+    of its wanted periods, so what doesn't belong to a wanted row is dropped
+    right at the tag join, before anything is summed.
+    """
+    asked = F.struct("period_start", "period_end")
+    by_tag = wanted.groupBy(*TAG, "channel").agg(F.collect_set(asked).alias("_wanted"))
+    per_series = facts_in_periods(daily, wanted).groupBy(*SERIES, "period_start", "period_end").agg(*merge_columns())
+    kept = joins.weighted_tags(clean_tags(tags, excluded_keys, excluded_values)).join(by_tag, [*TAG, "channel"])
+    joined = per_series.join(kept, SERIES).where(F.array_contains("_wanted", asked))
+    return joined.groupBy(*CONSOLIDATION_KEY).agg(*merge_columns("copies")).select(*CONSOLIDATION_COLUMNS)
+
+
 def reconcile_days_to_range(daily: DataFrame, tags: DataFrame, channel: str, period: Period,
                             excluded_keys: Iterable[str] = filters.EXCLUDED_TAG_KEYS,
                             excluded_values: Iterable[str] = filters.EXCLUDED_TAG_VALUES) -> DataFrame:

@@ -22,3 +22,16 @@ def series_tag_history(tag_exports: DataFrame) -> DataFrame:
     run = F.col("_n") - F.row_number().over(Window.partitionBy(*tag).orderBy("_n"))
     return held.withColumn("_run", run).groupBy(*tag, "_run").agg(
         F.min("exported_at").alias("valid_from"), F.max_by("_next", "_n").alias("valid_to")).drop("_run")
+
+
+def latest_exports(tag_exports: DataFrame, instants: DataFrame, at: str) -> DataFrame:
+    """``(at, exported_at)``: the latest export taken no later than each instant of the column ``at``.
+
+    Instants before the first export have none and are left out. Exports and instants are lined up in
+    time, one row each, so nothing is compared pair by pair.
+    """
+    taken = tag_exports.select("exported_at").distinct().select(F.col("exported_at").alias(at), "exported_at")
+    line = taken.unionByName(instants.select(at, F.lit(None).cast("timestamp").alias("exported_at")))
+    latest = line.withColumn("_latest", F.max("exported_at").over(Window.orderBy(at)))  # equal times count
+    return latest.where(F.col("exported_at").isNull() & F.col("_latest").isNotNull()).select(
+        at, F.col("_latest").alias("exported_at"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from .. import schemas
 from ..functions import time
 from ..functions.time import DAY_US, Period
-from ..operators import rollups, versions
+from ..operators import filters, rollups, versions
 from ..session import checkpointed
 from ..sources import exports, feed, keyed, tags as tag_text, text_files
 
@@ -83,18 +83,20 @@ def load_tag_files(spark: SparkSession, folder: str, staged_path: str, quarantin
 # ---------------------------------------------------------------- consolidation sinks
 
 def export_daily(daily: DataFrame, tags: DataFrame, channel: str, period: Period, root: str,
-                 overwrite: bool = False, skip_existing: bool = False) -> DataFrame:
-    """Write each day's per-tag summaries under ``root/day``, one folder per day end."""
+                 **options: bool) -> DataFrame:
+    """Write each day's per-tag summaries under ``root/day``, one folder per day end.
+
+    ``options`` are those of :func:`exports.write_export`.
+    """
     cons = rollups.rollup_tags_daily(daily, tags, channel, period)
-    return exports.write_export(cons, f"{root.rstrip('/')}/day", period.offset_minutes,
-                                overwrite=overwrite, skip_existing=skip_existing)
+    return exports.write_export(cons, f"{root.rstrip('/')}/day", period.offset_minutes, **options)
 
 
 def export_monthly(daily: DataFrame, tags: DataFrame, channel: str, period: Period, root: str,
-                   overwrite: bool = False) -> DataFrame:
+                   **options: bool) -> DataFrame:
     """Write the range's per-tag summaries under ``root/month``, in a folder named by its end."""
     cons = rollups.rollup_tags_period(daily, tags, channel, period)
-    return exports.write_export(cons, f"{root.rstrip('/')}/month", period.offset_minutes, overwrite=overwrite)
+    return exports.write_export(cons, f"{root.rstrip('/')}/month", period.offset_minutes, **options)
 
 
 def resume_daily_export(daily: DataFrame, tags: DataFrame, channel: str, period: Period, root: str) -> DataFrame:
@@ -104,6 +106,27 @@ def resume_daily_export(daily: DataFrame, tags: DataFrame, channel: str, period:
     return exports.read_export_rows(spark, f"{root.rstrip('/')}/day")
 
 
+def export_quarantine_table(path: str) -> keyed.KeyedTable:
+    return keyed.keyed_rows(path, schemas.EXPORT_QUARANTINE, ["folder", "line", "reason"], "line")
+
+
+def import_exported_days(spark: SparkSession, folder: str, channel: str, table_path: str,
+                         quarantine_path: str) -> DataFrame:
+    """Upsert the day folders of an export into the consolidation table; return the rows imported.
+
+    Exports don't name their channel, so it is given.  Lines that can't be
+    read go to a quarantine, each text once with its number of copies, so
+    importing the same folder again changes nothing.
+    """
+    lines = checkpointed(exports.classify_export(spark, folder))
+    day_folder = F.concat(F.lit(f"{folder.rstrip('/')}/"), "label").alias("folder")
+    bad = lines.where(F.col("reason").isNotNull()).groupBy(day_folder, "line", "reason").agg(F.count("*").alias("copies"))
+    export_quarantine_table(quarantine_path).upsert(bad)
+    rows = (lines.where(F.col("reason").isNull()).withColumn("channel", F.lit(channel))
+            .withColumn("period_start", time.day_start(F.col("period_end"))))
+    return keyed.consolidation_table(table_path).upsert(rows.select(*schemas.columns(schemas.CONSOLIDATION)))
+
+
 def upsert_daily(daily: DataFrame, tags: DataFrame, channel: str, period: Period, table_path: str) -> DataFrame:
     """Upsert each day's per-tag summaries, with their bounds, into the consolidation table."""
     cons = rollups.rollup_tags_daily(daily, tags, channel, period)
@@ -136,16 +159,92 @@ def _day_partitions(period: Period) -> list[tuple[str]]:
     return keyed.day_partitions([us for us in ends if us <= period.end_us])
 
 
+def read_day_rows(spark: SparkSession, table_path: str, channel: str, period: Period) -> DataFrame:
+    """The consolidation table's day rows of one channel and range."""
+    return keyed.consolidation_table(table_path).read(spark, period).where(_day_rows_of(channel, period))
+
+
+def _replace_day_rows(cons: DataFrame, channel: str, period: Period, table_path: str) -> DataFrame:
+    return keyed.consolidation_table(table_path).replace(
+        cons, scope=_day_rows_of(channel, period), scope_partitions=_day_partitions(period))
+
+
 def replace_daily(daily: DataFrame, tags: DataFrame, channel: str, period: Period, table_path: str) -> DataFrame:
     """Recompute a range's day rows and make them the only day rows of that range.
 
     Rows the current tags no longer produce are removed; rows of other
     periods (such as the range itself) or other channels stay.
     """
-    cons = rollups.rollup_tags_daily(daily, tags, channel, period)
-    table = keyed.consolidation_table(table_path)
-    return table.replace(cons, scope=_day_rows_of(channel, period),
-                         scope_partitions=_day_partitions(period))
+    return _replace_day_rows(rollups.rollup_tags_daily(daily, tags, channel, period), channel, period, table_path)
+
+
+def restate_daily(daily: DataFrame, tag_exports: DataFrame, channel: str, period: Period, table_path: str) -> DataFrame:
+    """Replace a range's day rows with those that the tags valid on each day give.
+
+    ``tag_exports`` holds dated full exports; see :func:`rollups.rollup_valid_tags_daily`.
+    """
+    cons = rollups.rollup_valid_tags_daily(daily, tag_exports, channel, period)
+    return _replace_day_rows(cons, channel, period, table_path)
+
+
+def load_and_refresh(feed_lines: DataFrame, tags: DataFrame, channel: str, period: Period, store_path: str,
+                     quarantine_path: str, table_path: str) -> DataFrame:
+    """Load the feed, and bring the consolidation table's day rows of one channel and range up to date.
+
+    Only rows behind which a summary was added or altered are computed anew
+    and upserted.  Returns them with their earlier and new totals
+    (``old_*`` is null where the table had no such row) and the number of
+    sources that changed.  The table is written before the store, so a job that
+    was stopped finds the same changes when it runs again.
+    """
+    spark = feed_lines.sparkSession
+    parsed, bad = feed.split_feed(feed_lines)
+    feed_quarantine_table(quarantine_path).upsert(bad)
+    store, table = keyed.daily_store(store_path), keyed.consolidation_table(table_path)
+    latest = versions.latest_versions(parsed).select(*schemas.columns(schemas.DAILY))
+    changed = checkpointed(store.changes(latest))
+    behind = filters.filter_day_ends(filters.scan_daily(changed, channel, period), period).withColumnRenamed("date", "period_end")
+    touched = checkpointed(behind.join(rollups.clean_tags(tags).distinct(), schemas.SERIES)
+                           .groupBy(*schemas.CONSOLIDATION_KEY).agg(F.count_distinct("source").alias("changed_series")))
+    loaded = (store.read(spark, period).join(changed, schemas.DAILY_KEY, "left_anti")
+              .unionByName(changed.select(*store.columns)))
+    new = checkpointed(rollups.recompute(loaded, tags, touched))
+    key, report = schemas.CONSOLIDATION_KEY, touched
+    for age, rows in (("old", table.read(spark, period)), ("new", new)):
+        report = report.join(rows.select(*key, F.col("sum_value").alias(f"{age}_sum"),
+                                         F.col("sample_count").alias(f"{age}_count")), key, "left")
+    report = checkpointed(report.select("tag_key", "tag_value", "channel", "period_end", "old_sum", "new_sum",
+                                        "old_count", "new_count", "changed_series"))
+    table.upsert(new)
+    store.upsert(changed)
+    return report
+
+
+def erase_source(spark: SparkSession, source: str, store_path: str, tags_path: str, table_path: str) -> DataFrame:
+    """Remove one connection, all its channels, from the store, the tags and the consolidations it is part of.
+
+    Consolidation rows that it contributed to are computed anew from the
+    other series, or go if there are none; all others stay as they are.
+    Returns the consolidation table afterwards.  The table is put right
+    first and the tags go last, so a job that was stopped can run again to
+    its end; erasing a source that is absent changes nothing.
+    """
+    store, tags, table = keyed.daily_store(store_path), keyed.tag_table(tags_path), keyed.consolidation_table(table_path)
+    its_own = F.col("source") == F.lit(source)
+    facts, its_tags = store.read(spark).where(its_own), tags.read(spark).where(its_own)
+    rows = table.read(spark).select(*schemas.CONSOLIDATION_KEY)
+    periods = rollups.facts_in_periods(facts, rows).select("channel", "period_start", "period_end").distinct()
+    touched = checkpointed(rows.join(rollups.clean_tags(its_tags).select(*schemas.TAG, "channel").distinct(),
+                                     [*schemas.TAG, "channel"], "left_semi")
+                           .join(periods, ["channel", "period_start", "period_end"], "left_semi"))
+    span = touched.agg(F.min(time.micros(F.col("period_start"))), F.max(time.micros(F.col("period_end")))).first()
+    if span[0] is not None:
+        others = store.read(spark, Period.between(*span)).where(~its_own)
+        table.replace(rollups.recompute(others, tags.read(spark).where(~its_own), touched), keys=touched)
+    for place, erased in ((store, facts), (tags, its_tags)):
+        place.replace(erased.limit(0), scope=its_own,
+                      scope_partitions=place.touched_partitions(place.with_partitions(erased)))
+    return table.read(spark)
 
 
 def consolidate_from_feed(feed_lines: DataFrame, tags: DataFrame, channel: str, period: Period,

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 from ..functions import time
-from ..operators import approx, filters, profiles, rollups, tag_history, versions
+from ..operators import approx, completion, filters, profiles, rollups, tag_history, versions
 from ..session import configure, scratch_path
 from ..sources import feed, tables, tags as tag_text
 from . import defaults, jobs
@@ -303,6 +303,12 @@ def approx_daily_sum_quantiles(spark: SparkSession, tables_dir: str) -> DataFram
     return approx.approx_daily_sum_quantiles(daily, tags, defaults.CHANNEL, defaults.PERIOD, defaults.LOOKUP_KEY)
 
 
+def complete_daily_sums(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every series' daily sums with its missing days estimated between measured ones."""
+    (daily,) = _inputs(spark, tables_dir, "meter_days")
+    return completion.complete_daily_sums(daily, defaults.CHANNEL, defaults.PERIOD)
+
+
 # ---------------------------------------------------------------- writing jobs
 
 def export_daily_consolidations(spark: SparkSession, tables_dir: str) -> DataFrame:

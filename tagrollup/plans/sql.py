@@ -342,3 +342,20 @@ SELECT tag_key, tag_value, channel, period_start, period_end, {MERGE}
 FROM meter_days JOIN local_days ON date = period_end
 JOIN kept_tags USING (source, channel)
 GROUP BY tag_key, tag_value, channel, period_start, period_end"""
+
+COMPLETE_DAILY_SUMS_SQL = f"""WITH {RANGE_CTE},
+measured AS (SELECT source, channel, date, sum_value FROM day_ends WHERE sample_count > 0),
+spans AS (SELECT source, channel, min(date) AS first_end, max(date) AS last_end FROM measured GROUP BY ALL),
+calendar AS (SELECT {START} + to_microseconds(i * {DAY_US}) AS period_end FROM range(1, 31) t(i)),
+days AS (SELECT source, channel, period_end FROM spans JOIN calendar ON period_end BETWEEN first_end AND last_end),
+nearest AS (
+  SELECT d.*, m.sum_value AS exact, m.source IS NULL AS estimated,
+         (SELECT max_by((date, sum_value), date) FROM measured b WHERE b.source = d.source AND b.channel = d.channel AND b.date < d.period_end) AS b,
+         (SELECT min_by((date, sum_value), date) FROM measured a WHERE a.source = d.source AND a.channel = d.channel AND a.date > d.period_end) AS a
+  FROM days d LEFT JOIN measured m ON m.source = d.source AND m.channel = d.channel AND m.date = d.period_end)
+SELECT source, channel, period_end,
+       CASE WHEN NOT estimated THEN exact
+            WHEN isfinite(b[2]) AND isfinite(a[2]) THEN b[2] + (a[2] - b[2]) *
+              (epoch_us(period_end) - epoch_us(b[1])) / (epoch_us(a[1]) - epoch_us(b[1])) END AS sum_value,
+       estimated
+FROM nearest"""

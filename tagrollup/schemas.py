@@ -103,6 +103,13 @@ EXPORT_ROWS = T.StructType([
     T.StructField("line", T.StringType()),
 ])
 
+EXPORT_QUARANTINE = T.StructType([
+    T.StructField("folder", T.StringType()),
+    T.StructField("line", T.StringType()),
+    T.StructField("reason", T.StringType()),
+    T.StructField("copies", T.LongType()),
+])
+
 
 def columns(schema: T.StructType) -> list[str]:
     return [f.name for f in schema.fields]

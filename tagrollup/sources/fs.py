@@ -73,7 +73,7 @@ def delete_own(spark: SparkSession, path: str) -> None:
 
 
 def rename(spark: SparkSession, path: str, to: str) -> None:
-    """Move a file or folder that the caller has written in this run; fails if ``to`` exists."""
+    """Move a file or folder within a file system; fails if ``to`` exists."""
     fs, jpath = _fs_and_path(spark, path)
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(to)
     fs.mkdirs(target.getParent())

@@ -7,7 +7,7 @@ from datetime import datetime, timezone
 
 import duckdb
 
-TABLES = ["feed_lines", "meter_days", "tag_lines", "series_tags"]
+TABLES = ["feed_lines", "meter_days", "tag_lines", "series_tags", "tag_exports"]
 
 
 def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -7,7 +7,7 @@ from fixtures import GOLDEN_END, GOLDEN_FEED, GOLDEN_START, GOLDEN_TAGS, feed_fr
 from tagrollup import schemas
 from tagrollup.functions.time import Period
 from tagrollup.plans import jobs
-from tagrollup.sources import exports, keyed, tags
+from tagrollup.sources import exports, fs, keyed, tags
 
 PERIOD = Period.parse(GOLDEN_START, GOLDEN_END)
 
@@ -118,7 +118,7 @@ def test_export_round_trip_and_existing_periods(spark, scratch, golden_inputs):
     with pytest.raises(exports.PeriodExistsError):
         jobs.export_daily(daily, tag_rows, "GDT", PERIOD, f"{scratch}/out")
     jobs.export_daily(daily, tag_rows, "GDT", PERIOD, f"{scratch}/out", overwrite=True)
-    assert spark.read.text(f"{scratch}/out/day").count() == written.count()
+    assert spark.read.option("recursiveFileLookup", "true").text(f"{scratch}/out/day").count() == written.count()
     month = jobs.export_monthly(daily, tag_rows, "GDT", PERIOD, f"{scratch}/out")
     assert exports.existing_periods(spark, f"{scratch}/out/month") == ["2016-05-01T00:00:00.000+02:00"]
     assert month.count() == 3
@@ -225,3 +225,46 @@ def test_replace_by_key_and_changes(spark, scratch):
     gone = store.read(spark).where("source <> 'b'")
     store.replace(spark.createDataFrame([day("c", 9.0)], store.schema), keys=gone)
     assert {(r.source, r.sum_value) for r in store.read(spark).collect()} == {("b", 2.0), ("c", 9.0)}
+
+
+def test_day_folders_carry_the_bare_label(spark, scratch, golden_inputs):
+    lines, tag_rows = golden_inputs
+    daily = jobs.load_measurements(lines, f"{scratch}/store", f"{scratch}/q")
+    for names, first in ((False, "2016-04-02T00:00:00.000+02:00"),
+                         (True, "period_end=2016-04-02T00%3A00%3A00.000+02%3A00")):
+        root = f"{scratch}/{names}"
+        written = jobs.export_daily(daily, tag_rows, "GDT", PERIOD, root, partition_names=names)
+        assert fs.children(spark, f"{root}/day")[0] == first
+        assert _rows(exports.read_export_rows(spark, f"{root}/day")) == _rows(written)
+        jobs.export_daily(daily, tag_rows, "GDT", PERIOD, root, overwrite=True)
+        assert len(fs.children(spark, f"{root}/day")) == 2
+
+
+def test_exported_days_are_imported(spark, scratch):
+    # Made-up day folders, as another program would have written them.
+    def day(label, *lines):
+        spark.createDataFrame([(line,) for line in lines], "value string").coalesce(1).write.text(f"{scratch}/t")
+        fs.rename(spark, f"{scratch}/t", f"{scratch}/day/{label}")
+
+    day("2025-11-02T00:00:00.000+01:00", "(city,Ede (GLD), north,1.0E7,NaN,null,12)", "(zipCode,1000,-1.5,0.0,2.0,3)",
+        "(city,twice,1.0,1.0,1.0,1)", "(city,twice,2.0,1.0,1.0,1)", "(city,short,1.0,1.0,1)", "no form", "",
+        "(city,words,x,1.0,1.0,1)", "(city,fraction,1.0,1.0,1.0,1.5)", "(k,,1.0,1.0,1.0,1)")
+    day("2025-11-03T00:00:00.000+01:00", "(city,twice,4.0,1.0,1.0,1)")
+    day("notes", "(city,x,4.0,1.0,1.0,1)")
+    table, quarantine = f"{scratch}/table", f"{scratch}/q"
+    for _ in range(2):
+        found = jobs.import_exported_days(spark, f"{scratch}/day", "GDT", table, quarantine)
+        end = utc("2025-11-02T00:00:00+01:00")
+        assert _rows(found) == _rows(jobs.read_table_rows(spark, table)) or found.where("isnan(min_value)").count() == 1
+        rows = {(r.tag_key, r.tag_value): r for r in jobs.read_table_rows(spark, table).collect()}
+        assert set(rows) == {("city", "Ede (GLD), north"), ("zipCode", "1000"), ("city", "twice"), ("k", "")}
+        assert rows["city", "twice"].sum_value == 4.0
+        row = rows["city", "Ede (GLD), north"]
+        assert (row.sum_value, row.max_value, row.sample_count, row.channel) == (1e7, None, 12, "GDT") and row.min_value != row.min_value
+        assert spark.createDataFrame([(end,)], "t timestamp").first().t == row.period_end
+        assert (row.period_end - row.period_start).total_seconds() == 86400
+        bad = {(r.line, r.reason) for r in jobs.export_quarantine_table(quarantine).read(spark).collect()}
+        assert bad == {("(city,twice,1.0,1.0,1.0,1)", "repeated_tag"), ("(city,twice,2.0,1.0,1.0,1)", "repeated_tag"),
+                       ("(city,short,1.0,1.0,1)", "bad_form"), ("no form", "bad_form"), ("", "bad_form"),
+                       ("(city,words,x,1.0,1.0,1)", "bad_form"), ("(city,fraction,1.0,1.0,1.0,1.5)", "bad_form"),
+                       ("(city,x,4.0,1.0,1.0,1)", "bad_period")}
