@@ -24,11 +24,13 @@ class MalformedInputError(RuntimeError):
 # ---------------------------------------------------------------- loading
 
 def feed_quarantine_table(path: str) -> keyed.KeyedTable:
-    return keyed.keyed_rows(path, schemas.FEED_QUARANTINE, ["line_id"], "line_id")
+    """Malformed feed lines by the day they arrived; a load adds to its own days and rewrites nothing."""
+    return keyed.arrivals(path, schemas.FEED_QUARANTINE, lambda: keyed.utc_day(F.col("received_at")))
 
 
-def tag_quarantine_table(path: str) -> keyed.KeyedTable:
-    return keyed.keyed_rows(path, schemas.TAG_QUARANTINE, ["line_id"], "line_id")
+def tag_quarantine_table(path: str, schema=schemas.TAG_QUARANTINE) -> keyed.KeyedTable:
+    """Short tag lines by the export file they came with."""
+    return keyed.arrivals(path, schema, lambda: F.col("file_name"))
 
 
 def load_measurements(feed_lines: DataFrame, store_path: str, quarantine_path: str,
@@ -42,7 +44,7 @@ def load_measurements(feed_lines: DataFrame, store_path: str, quarantine_path: s
     parsed, bad = feed.split_feed(feed_lines)
     if strict and bad.take(1):
         raise MalformedInputError("the measurement feed holds malformed lines")
-    feed_quarantine_table(quarantine_path).upsert(bad)
+    feed_quarantine_table(quarantine_path).append_new(bad)
     latest = versions.latest_versions(parsed).select(*schemas.columns(schemas.DAILY))
     store = keyed.daily_store(store_path)
     store.upsert(latest)
@@ -61,7 +63,7 @@ def load_tags(tag_lines: DataFrame, staged_path: str, quarantine_path: str,
         raise MalformedInputError("the tag feed holds lines with fewer than four fields")
     staged = checkpointed(staged)
     tag_text.write_staged_tags(staged, staged_path)
-    tag_quarantine_table(quarantine_path).upsert(bad)
+    tag_quarantine_table(quarantine_path).append_new(bad)
     return staged.select(*schemas.columns(schemas.STAGED_TAGS))
 
 
@@ -75,7 +77,7 @@ def load_tag_files(spark: SparkSession, folder: str, staged_path: str, quarantin
     lines = text_files.read_text_files(spark, folder)
     staged = checkpointed(tag_text.stage_tags(lines, "file_name", "line_no"))
     tag_text.write_staged_tags(staged, staged_path)
-    keyed.keyed_rows(quarantine_path, schemas.TAG_FILE_QUARANTINE, ["line_id"], "line_id").upsert(
+    tag_quarantine_table(quarantine_path, schemas.TAG_FILE_QUARANTINE).append_new(
         tag_text.quarantine_tag_lines(lines, "line_no"))
     return staged.select("file_name", "line_no", *schemas.columns(schemas.TAGS), "staged_line")
 
@@ -199,7 +201,7 @@ def load_and_refresh(feed_lines: DataFrame, tags: DataFrame, channel: str, perio
     """
     spark = feed_lines.sparkSession
     parsed, bad = feed.split_feed(feed_lines)
-    feed_quarantine_table(quarantine_path).upsert(bad)
+    feed_quarantine_table(quarantine_path).append_new(bad)
     store, table = keyed.daily_store(store_path), keyed.consolidation_table(table_path)
     latest = versions.latest_versions(parsed).select(*schemas.columns(schemas.DAILY))
     changed = checkpointed(store.changes(latest))

@@ -37,7 +37,7 @@ def quarantine_feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Set every malformed feed line aside in a quarantine table, with the first check it fails."""
     (lines,) = _inputs(spark, tables_dir, "feed_lines")
     quarantine = jobs.feed_quarantine_table(scratch_path(spark, "quarantine"))
-    return quarantine.upsert(feed.quarantine_feed_lines(lines))
+    return quarantine.append_new(feed.quarantine_feed_lines(lines)).drop("received_at")
 
 
 def quarantine_reasons_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:

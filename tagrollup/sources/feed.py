@@ -77,7 +77,7 @@ def _typed(classified: DataFrame) -> DataFrame:
 
 def _quarantined(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("reason").isNotNull()).select(
-        "line_id", "file_name", "line_no", "line", "reason")
+        "line_id", "file_name", "line_no", "line", "reason", "received_at")
 
 
 def read_measurements(feed: DataFrame) -> DataFrame:

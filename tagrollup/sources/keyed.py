@@ -179,6 +179,23 @@ class KeyedTable:
         fs.delete_own(spark, pending)
         return staged.select(*self.columns)
 
+    def append_new(self, batch: DataFrame) -> DataFrame:
+        """Add the batch rows whose key isn't stored yet; stored rows are never written again.
+
+        For tables that only grow, partitioned so that a batch meets few
+        earlier rows.  Rows that share a key within the batch are all added.
+        Returns the batch.  An append that was stopped leaves whole rows or
+        none, so adding the batch again completes it.
+        """
+        spark = batch.sparkSession
+        staged, new = checkpointed(self.with_partitions(batch)), None
+        if self.exists(spark):
+            stored = self.restrict_to(self.read_partitioned(spark), sorted(self.touched_partitions(staged)))
+            new = checkpointed(staged.join(stored.select(*self.key, *self.partition_names),
+                                           [*self.key, *self.partition_names], "left_anti"))
+        self._write(new or staged, "append")
+        return staged.select(*self.columns)
+
     def changes(self, batch: DataFrame) -> DataFrame:
         """The batch rows that add a key or alter its values, with the stored values as ``old_<column>``.
 
@@ -228,7 +245,7 @@ def day_partitions(days_us: list[int]) -> list[tuple[str]]:
 
 def keyed_rows(path: str, schema: T.StructType, key: list[str], bucket_column: str,
                buckets: int = 64) -> KeyedTable:
-    """A table keyed by an id, spread over hash buckets of that id (quarantines, staged tags)."""
+    """A table keyed by an id, spread over hash buckets of that id."""
     return KeyedTable(path, schema, tuple(key),
                       (("bucket", lambda: F.pmod(F.xxhash64(F.col(bucket_column)), F.lit(buckets)).cast("string")),))
 
@@ -236,3 +253,8 @@ def keyed_rows(path: str, schema: T.StructType, key: list[str], bucket_column: s
 def tag_table(path: str) -> KeyedTable:
     """Tag rows keyed by their series, repeats kept; a batch brings all tags of its series."""
     return keyed_rows(path, schemas.TAGS, schemas.SERIES, "source")
+
+
+def arrivals(path: str, schema: T.StructType, arrival: Callable[[], Column]) -> KeyedTable:
+    """Lines keyed by ``line_id`` that only accumulate, partitioned by when or with what they arrived."""
+    return KeyedTable(path, schema, ("line_id",), (("arrival", lambda: F.coalesce(arrival(), F.lit("unknown"))),))

@@ -4,7 +4,7 @@ Minimum and maximum cannot be retracted, so a correction is absorbed by
 recomputing the days it touches rather than by adding deltas.  Per
 micro-batch the job:
 
-1. quarantines malformed lines (upsert by ``line_id``);
+1. quarantines malformed lines, each ``line_id`` once;
 2. keeps each key's winning line and folds it into a versioned table of
    latest facts for the channel and range, where only a newer version wins;
 3. recomputes the per-tag rollup of every day end the batch mentions, from
@@ -69,7 +69,7 @@ def consolidation_batch(tags: DataFrame, channel: str, period: Period, facts_pat
     def fold(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         parsed, bad = feed.split_feed(batch)
-        quarantine.upsert(bad.dropDuplicates(["line_id"]))
+        quarantine.append_new(bad.dropDuplicates(["line_id"]))
         in_range = filters.scan_daily(parsed, channel, period)
         winners = checkpointed(versions.latest_versions(in_range).select(*facts.columns))
         on_grid = F.pmod(time.micros(F.col("date")) - F.lit(period.start_us), F.lit(DAY_US)) == 0

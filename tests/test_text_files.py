@@ -11,6 +11,7 @@ from tagrollup import schemas
 from tagrollup.operators.tag_history import series_tag_history
 from tagrollup.plans import jobs
 from tagrollup.sources.text_files import read_text_files
+from tagrollup.streaming.measurement_files import stream_measurement_files
 
 BLOCK = "spark.sql.files.maxPartitionBytes"
 
@@ -54,6 +55,30 @@ def test_files_load_like_the_table(spark, scratch, tmp_path, block_size):
         assert sorted((r.line_no, r.reason) for r in bad) == [(1, "bad_epoch"), (2, "too_few_fields")]
 
 
+def test_dropped_files_end_up_like_one_load(spark, scratch, tmp_path, block_size):
+    # Made-up deliveries: a correction, a stale resend and malformed lines, in files that arrive one by one.
+    files = {"received_at=2016-05-02 06%3A00%3A00/hub/a.csv": ["source,channel,epoch,sum,max,min,count", *GOLDEN_FEED],
+             "received_at=2016-05-03 06%3A00%3A00/hub/a.csv": ["s1,GDT,1459548000000,12.0,5.0,1.0,4", "", "short"],
+             "received_at=2016-05-01 06%3A00%3A00/hub/b.csv": ["s1,GDT,1459548000000,10.0,4.0,1.0,4", "bad,line"]}
+    landing, state = tmp_path / "landing", (f"{scratch}/cp", f"{scratch}/store", f"{scratch}/q")
+    for name, lines in files.items():
+        _put(landing, name, lines)
+        stream_measurement_files(spark, str(landing), *state)
+    for name, lines in files.items():  # delivered again under its name
+        _put(landing, name, lines)
+    got = stream_measurement_files(spark, str(landing), *state)
+    once = jobs.load_measurement_files(spark, str(landing), f"{scratch}/b", f"{scratch}/bq")
+    assert sorted(got.collect()) == sorted(once.collect())
+
+    def bad(path):
+        return sorted((r.file_name, r.line_no, r.line, r.reason) for r in jobs.feed_quarantine_table(path).read(spark).collect())
+
+    assert bad(f"{scratch}/q") == bad(f"{scratch}/bq") and len(bad(f"{scratch}/q")) == 4
+    # Without memory of earlier runs all files are read again, and nothing changes.
+    got = stream_measurement_files(spark, str(landing), f"{scratch}/cp2", *state[1:])
+    assert sorted(got.collect()) == sorted(once.collect()) and bad(f"{scratch}/q") == bad(f"{scratch}/bq")
+
+
 def test_tag_files_are_staged_with_their_place(spark, scratch, tmp_path):
     lines = ["", *GOLDEN_TAGS, "s1,GDT,short"]
     _put(tmp_path, "tags.csv", lines)
