@@ -1,8 +1,8 @@
 """A running quality summary per upload file of the measurement feed.
 
-Lines are de-duplicated on ``line_id`` by Spark's streaming state (a file
-replayed into the landing folder is not counted again, while a file
-ingested twice carries new line ids and is).  Each micro-batch writes, in a
+A file replayed into the landing folder is not counted again, while a file
+ingested twice carries new line ids and is; a ledger of deliveries, which
+grows with files and not with lines, tells them apart.  Each micro-batch writes, in a
 folder named by its batch id, one partial row per file (line and malformed
 counts, date span, arrival) and the distinct parsed sources per file.  The
 summary merges the partials: counts add, spans widen, sources are counted
@@ -29,7 +29,7 @@ def file_quality_batch(out: str):
     out = out.rstrip("/")
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        outcome = checkpointed(feed.parse_outcomes(batch))
+        outcome = checkpointed(feed.parse_outcomes(common.new_deliveries(batch, f"{out}/deliveries", batch_id)))
         ok = F.col("reason").isNull()
         partial = outcome.groupBy("file_name").agg(
             F.max("received_at").alias("received_at"),
@@ -49,7 +49,7 @@ def stream_file_quality(spark: SparkSession, landing: str, out: str,
     """Consume every feed file available in ``landing``; return the per-file summary."""
     out = out.rstrip("/")
     stream = common.read_landing(spark, landing, schemas.FEED_LINES, max_files_per_trigger)
-    common.run_available(stream.dropDuplicates(["line_id"]), file_quality_batch(out), f"{out}/checkpoint")
+    common.run_available(common.with_landing_file(stream), file_quality_batch(out), f"{out}/checkpoint")
     return file_quality_summary(spark, out)
 
 

@@ -1,8 +1,7 @@
 """Continuous staging of the tag feed, file by file.
 
-Lines already staged are dropped by Spark's streaming de-duplication on
-``line_id`` (state kept in the checkpoint, on RocksDB), so files replayed
-into the landing folder are not staged again.  Each micro-batch writes its
+Files replayed into the landing folder are not staged again; a ledger of
+deliveries, which grows with files and not with lines, tells them.  Each micro-batch writes its
 staged rows, their tuple text and its quarantined lines into folders named
 by the batch id; a batch that runs again overwrites its own folders, so
 every line is staged or quarantined exactly once across stops and restarts.
@@ -23,7 +22,7 @@ def tag_staging_batch(out: str):
     out = out.rstrip("/")
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        lines = checkpointed(batch)
+        lines = checkpointed(common.new_deliveries(batch, f"{out}/deliveries", batch_id))
         staged = tag_text.stage_tags(lines)
         staged.write.mode("overwrite").parquet(common.batch_folder(f"{out}/staged_rows", batch_id))
         (staged.select(F.col("staged_line").alias("value"))
@@ -39,7 +38,7 @@ def stream_tag_staging(spark: SparkSession, landing: str, out: str,
     """Stage every tag file available in ``landing``; return all staged rows so far."""
     out = out.rstrip("/")
     stream = common.read_landing(spark, landing, schemas.TAG_LINES, max_files_per_trigger)
-    common.run_available(stream.dropDuplicates(["line_id"]), tag_staging_batch(out), f"{out}/checkpoint")
+    common.run_available(common.with_landing_file(stream), tag_staging_batch(out), f"{out}/checkpoint")
     return read_staged_rows(spark, out)
 
 

@@ -80,3 +80,19 @@ def test_file_quality_stream_matches_the_batch_summary(spark, scratch):
     got = file_quality.stream_file_quality(spark, landing, out)
     expected = profiles.feed_file_summary(feed.parse_outcomes(a.unionByName(b)))
     assert _rows(got) == _rows(expected)
+
+
+def test_a_replayed_batch_and_a_replayed_file_count_once(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from tagrollup.streaming import common
+
+    def landed(name, lines, first_id):
+        df = feed_frame(spark, lines, file_name="hub/1.csv")
+        return df.withColumns({"line_id": df.line_id + first_id, "_landed": F.lit(name)})
+
+    one, other, again = landed("a", GOLDEN_FEED, 0), landed("b", LATER, 100), landed("c", GOLDEN_FEED, 0)
+    ingested_anew = landed("d", GOLDEN_FEED, 500)
+    counts = [common.new_deliveries(batch, f"{scratch}/ledger", n).count()
+              for n, batch in ((0, one.union(again)), (0, one.union(again)), (1, other.union(again)), (2, ingested_anew), (3, other))]
+    assert counts == [8, 8, 3, 8, 0]
