@@ -38,20 +38,39 @@ def approx_series_per_tag_value(daily: DataFrame, tags: DataFrame, channel: str,
         F.approx_count_distinct("source", relative_error).cast("long").alias("series_estimate"))
 
 
+#: A row's copies may be rounded by this share of the average number of copies in its group.
+COPY_ROUNDING = 0.005
+
+
+def weighted_quantiles(rows: DataFrame, by: str, value: str, copies: str, shares: list[float],
+                       accuracy: int = 10_000) -> DataFrame:
+    """``(by, n, q)``: quantiles of each group's values, every value counting ``copies`` times.
+
+    ``n`` counts all copies exactly and ``q`` holds a value for each share,
+    whose rank is within 1 % of ``n``.  Copies are rounded to multiples of a
+    unit that is 1 in groups with few copies and grows with their average, so
+    a group never takes more than about 200 times its rows, however many
+    copies they stand for.
+    """
+    totals = rows.groupBy(by).agg(F.count("*").alias("_rows"), F.sum(copies).cast("long").alias("n"))
+    unit = F.greatest(F.lit(1.0), F.col("n") / F.col("_rows") * COPY_ROUNDING)
+    times = F.round(F.col(copies) / unit).cast("int")
+    counted = rows.join(totals, by).withColumn("_times", times).where("_times > 0")
+    return (counted.select(by, "n", value, F.explode(F.sequence(F.lit(1), "_times")))
+            .groupBy(by, "n").agg(F.percentile_approx(value, shares, accuracy).alias("q")))
+
+
 def approx_daily_sum_quantiles(daily: DataFrame, tags: DataFrame, channel: str, period: Period,
                                tag_key: str = "zipCode", accuracy: int = 10_000) -> DataFrame:
     """Median and 90th percentile of day-end volumes per value of one tag key.
 
-    The rank error of ``percentile_approx`` is at most ``1/accuracy`` of the
-    values in a group.
+    A volume counts once per copy of the tag row; see :func:`weighted_quantiles`.
     """
     facts = filters.filter_day_ends(filters.scan_daily(daily, channel, period), period)
     kept = filters.filter_tag_key(clean_tags(tags), tag_key)
-    joined = joins.join_tags(facts, kept).where(~F.isnan("sum_value"))
-    quantiles = F.percentile_approx("sum_value", [0.5, 0.9], accuracy)
-    return (joined.groupBy("tag_value")
-            .agg(F.count(F.lit(1)).cast("long").alias("facts"), quantiles.alias("q"))
-            .select("tag_value", "facts", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90")))
+    joined = joins.join_weighted_tags(facts, kept).where(~F.isnan("sum_value")).select("tag_value", "sum_value", "copies")
+    found = weighted_quantiles(joined, "tag_value", "sum_value", "copies", [0.5, 0.9], accuracy)
+    return found.select("tag_value", F.col("n").alias("facts"), F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
 
 
 def approx_heavy_sources(parsed: DataFrame, threshold: float = 0.01) -> DataFrame:

@@ -203,6 +203,7 @@ def load_and_refresh(feed_lines: DataFrame, tags: DataFrame, channel: str, perio
     parsed, bad = feed.split_feed(feed_lines)
     feed_quarantine_table(quarantine_path).append_new(bad)
     store, table = keyed.daily_store(store_path), keyed.consolidation_table(table_path)
+    table.finish_pending(spark)
     latest = versions.latest_versions(parsed).select(*schemas.columns(schemas.DAILY))
     changed = checkpointed(store.changes(latest))
     behind = filters.filter_day_ends(filters.scan_daily(changed, channel, period), period).withColumnRenamed("date", "period_end")
@@ -232,6 +233,8 @@ def erase_source(spark: SparkSession, source: str, store_path: str, tags_path: s
     its end; erasing a source that is absent changes nothing.
     """
     store, tags, table = keyed.daily_store(store_path), keyed.tag_table(tags_path), keyed.consolidation_table(table_path)
+    for place in (store, tags, table):
+        place.finish_pending(spark)
     its_own = F.col("source") == F.lit(source)
     facts, its_tags = store.read(spark).where(its_own), tags.read(spark).where(its_own)
     rows = table.read(spark).select(*schemas.CONSOLIDATION_KEY)

@@ -129,8 +129,11 @@ class KeyedTable:
         for values in sorted(replaced - remaining):
             self._clear(spark, values)
 
-    def _finish_pending(self, spark: SparkSession) -> None:
-        """Put in place what an interrupted run had merged but perhaps not finished."""
+    def finish_pending(self, spark: SparkSession) -> None:
+        """Put in place what an interrupted run had merged but perhaps not finished.
+
+        Writers do so themselves; jobs that read first call it before they read.
+        """
         for batch in fs.partition_values(spark, f"{self.path}/_pending", "batch"):
             folder = f"{self.path}/_pending/batch={batch}"
             if fs.exists(spark, f"{folder}/_SUCCESS") and not fs.exists(spark, f"{folder}/_APPLIED"):
@@ -155,7 +158,7 @@ class KeyedTable:
         removed too.  All other rows stay untouched.
         """
         spark = batch.sparkSession
-        self._finish_pending(spark)
+        self.finish_pending(spark)
         staged = checkpointed(self.with_partitions(batch))
         superseded = staged.select(*self.key)
         touched = set(self.touched_partitions(staged)) | set(scope_partitions or [])
@@ -204,7 +207,7 @@ class KeyedTable:
         upserting the whole batch, and rewrites no partition in vain.
         """
         spark = batch.sparkSession
-        self._finish_pending(spark)
+        self.finish_pending(spark)
         staged = checkpointed(self.with_partitions(batch))
         values = [c for c in self.columns if c not in self.key]
         stored = self.restrict_to(self.read_partitioned(spark), sorted(self.touched_partitions(staged))).select(

@@ -1,31 +1,33 @@
 """Per-tag daily consolidations maintained from the feed as it streams in.
 
 Minimum and maximum cannot be retracted, so a correction is absorbed by
-recomputing the days it touches rather than by adding deltas.  Per
+recomputing the rows it touches rather than by adding deltas.  Per
 micro-batch the job:
 
 1. quarantines malformed lines, each ``line_id`` once;
-2. keeps each key's winning line and folds it into a versioned table of
-   latest facts for the channel and range, where only a newer version wins;
-3. recomputes the per-tag rollup of every day end the batch mentions, from
-   the latest facts and the static tags, reading only those days' partitions;
-4. writes the difference to the previous rows of those days as a changelog
-   folder for the batch id (kept if it exists, so a replay emits it once);
-5. replaces those days' rows in the consolidation table.
-
-Every step is idempotent, so a replayed batch changes nothing, and the
-final table equals the batch rollup over the latest feed facts.
+2. keeps each key's winning line for the channel and range where it is newer
+   than the latest fact known, and finds which of them bring other values;
+3. recomputes the consolidation rows behind which a day-end fact changed,
+   from the latest facts and the static tags, and no others;
+4. writes the difference to the previous rows as a changelog folder for the
+   batch id (kept if it exists, so a replay emits it once);
+5. replaces those rows in the consolidation table;
+6. stores the latest facts.
+
+The facts are stored last: a batch that was stopped finds the same changes
+again, one that was finished finds none.  So a replayed batch changes
+nothing, and the final table equals the batch rollup over the latest feed
+facts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas
-from ..functions import time
 from ..functions.summary import same_double
-from ..functions.time import DAY_US, Period
+from ..functions.time import Period
 from ..operators import filters, rollups, versions
 from ..plans.jobs import feed_quarantine_table
 from ..session import checkpointed
@@ -53,12 +55,6 @@ def changes_between(old: DataFrame, new: DataFrame, batch_id: int) -> DataFrame:
             .select(F.lit(batch_id).cast("long").alias("batch_id"), "change", *key, *values))
 
 
-def _day_scope(channel: str, days_us: list[int]) -> Column:
-    end_us = time.micros(F.col("period_end"))
-    return ((F.col("channel") == F.lit(channel)) & end_us.isin(days_us)
-            & (time.micros(F.col("period_start")) == end_us - F.lit(DAY_US)))
-
-
 def consolidation_batch(tags: DataFrame, channel: str, period: Period, facts_path: str,
                         table_path: str, changelog_path: str, quarantine_path: str):
     """The ``foreachBatch`` function that folds one micro-batch into the consolidations."""
@@ -72,25 +68,26 @@ def consolidation_batch(tags: DataFrame, channel: str, period: Period, facts_pat
         quarantine.append_new(bad.dropDuplicates(["line_id"]))
         in_range = filters.scan_daily(parsed, channel, period)
         winners = checkpointed(versions.latest_versions(in_range).select(*facts.columns))
-        on_grid = F.pmod(time.micros(F.col("date")) - F.lit(period.start_us), F.lit(DAY_US)) == 0
-        # Day ends mentioned by the batch: bounded by the days of the range.
-        days_us = sorted(r[0] for r in winners.where(on_grid)
-                         .select(time.micros(F.col("date"))).distinct().collect())
-        facts.upsert(common.newer_winners(winners, facts))
-        if not days_us:
-            return
-        touched = facts.touched_partitions(facts.with_partitions(winners.where(on_grid)))
-        current = facts.restrict_to(facts.read_partitioned(spark), touched).select(*facts.columns)
-        current = current.where(time.micros(F.col("date")).isin(days_us))
-        new_rows = checkpointed(rollups.rollup_tags_daily(current, tags, channel, period))
-        partitions = keyed.day_partitions(days_us)
-        old_rows = (table.restrict_to(table.read_partitioned(spark), partitions)
-                    .where(_day_scope(channel, days_us)).select(*table.columns))
-        folder = common.batch_folder(changelog_path, batch_id)
-        if not fs.exists(spark, f"{folder}/_SUCCESS"):
-            (changes_between(old_rows, new_rows, batch_id).drop("batch_id")
-             .write.mode("overwrite").parquet(folder))
-        table.replace(new_rows, scope=_day_scope(channel, days_us), scope_partitions=partitions)
+        newer = checkpointed(common.newer_winners(winners, facts))
+        other = F.lit(False)
+        for c in schemas.SUMMARY:
+            other = other | ~same_double(F.col(c), F.col(f"old_{c}"))
+        changed = filters.filter_day_ends(facts.changes(newer).where(other), period).withColumnRenamed("date", "period_end")
+        touched = checkpointed(changed.join(rollups.clean_tags(tags), schemas.SERIES)
+                               .select(*schemas.CONSOLIDATION_KEY).distinct())
+        partitions = table.touched_partitions(touched.select(*[expr().alias(name) for name, expr in table.partitions]))
+        if partitions:  # facts and consolidations are both partitioned by the day of the period's end
+            earlier = facts.restrict_to(facts.read_partitioned(spark), partitions)
+            current = earlier.select(*facts.columns).join(newer, schemas.DAILY_KEY, "left_anti").unionByName(newer)
+            new_rows = checkpointed(rollups.recompute(current, tags, touched))
+            old_rows = (table.restrict_to(table.read_partitioned(spark), partitions).select(*table.columns)
+                        .join(touched, schemas.CONSOLIDATION_KEY, "left_semi"))
+            folder = common.batch_folder(changelog_path, batch_id)
+            if not fs.exists(spark, f"{folder}/_SUCCESS"):
+                (changes_between(old_rows, new_rows, batch_id).drop("batch_id")
+                 .write.mode("overwrite").parquet(folder))
+            table.replace(new_rows, keys=touched)
+        facts.upsert(newer)
 
     return fold
 

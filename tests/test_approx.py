@@ -38,6 +38,23 @@ def test_quantiles_within_one_percent_of_rank(spark, data_root):
             assert ranks and min(abs(r - target) for r in ranks) <= max(1, math.ceil(0.01 * n)), (value, col)
 
 
+def test_weighted_quantiles_keep_their_rank_however_many_copies(spark):
+    import random
+
+    rng = random.Random(6)
+    groups = {"few": [(rng.random(), rng.randint(1, 3)) for _ in range(300)], "one": [(4.0, 1)],
+              "hot": [(rng.random(), rng.choice([1, 5, 70_000, 9_000_000])) for _ in range(300)],
+              "heavy": [(float(i), 1) for i in range(500)] + [(0.5, 10**9)]}
+    rows = spark.createDataFrame([(g, v, c) for g, found in groups.items() for v, c in found], "g string, v double, c long")
+    found = {r.g: r for r in approx.weighted_quantiles(rows, "g", "v", "c", [0.5, 0.9]).collect()}
+    for group, values in groups.items():
+        n = sum(c for _, c in values)
+        assert found[group].n == n
+        for share, q in zip((0.5, 0.9), found[group].q):
+            first, last = sum(c for v, c in values if v < q) + 1, sum(c for v, c in values if v <= q)
+            assert first - 0.01 * n <= math.ceil(share * n) <= last + 0.01 * n
+
+
 def test_heavy_sources_found_within_bounds(spark, data_root):
     d = f"{data_root}/sf0.01"
     parsed = feed.read_measurements(tables.feed_lines(spark, d))

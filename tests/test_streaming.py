@@ -96,3 +96,34 @@ def test_a_replayed_batch_and_a_replayed_file_count_once(spark, scratch):
     counts = [common.new_deliveries(batch, f"{scratch}/ledger", n).count()
               for n, batch in ((0, one.union(again)), (0, one.union(again)), (1, other.union(again)), (2, ingested_anew), (3, other))]
     assert counts == [8, 8, 3, 8, 0]
+
+
+def test_a_stopped_batch_leaves_a_right_table_and_changelog(spark, scratch, monkeypatch):
+    import pytest
+
+    from tagrollup.operators import changelog
+    from tagrollup.sources import keyed
+
+    tag_rows = tags.stage_tags(tag_frame(spark, GOLDEN_TAGS)).select(*schemas.columns(schemas.TAGS))
+    fold = consolidations.consolidation_batch(tag_rows, "GDT", PERIOD, *(f"{scratch}/{n}" for n in ("facts", "table", "changelog", "q")))
+    first, later = feed_frame(spark, GOLDEN_FEED), feed_frame(spark, LATER, received="2016-05-03T06:00:00+00:00")
+    fold(first, 0)
+    replace = keyed.KeyedTable.replace
+
+    for stop_at in ("table", "facts"):
+        def stopped(self, *args, **options):
+            if self.path.endswith(stop_at):
+                raise RuntimeError("stopped")
+            return replace(self, *args, **options)
+
+        monkeypatch.setattr(keyed.KeyedTable, "replace", stopped)
+        with pytest.raises(RuntimeError):
+            fold(later, 1)
+    monkeypatch.setattr(keyed.KeyedTable, "replace", replace)
+    for _ in range(2):
+        fold(later, 1)
+        table = keyed.consolidation_table(f"{scratch}/table").read(spark)
+        latest = versions.latest_versions(feed.read_measurements(first.unionByName(later)))
+        assert _rows(table) == _rows(rollups.rollup_tags_daily(latest, tag_rows, "GDT", PERIOD))
+        found = changelog.compare(changelog.replay(consolidations.read_changelog(spark, scratch)), table)
+        assert {r.status for r in found.collect()} == {"same"}
