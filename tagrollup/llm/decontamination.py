@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagrollup.llm.texts import map_texts, portions, word_hashes, words
+from tagrollup.llm.texts import free_name, map_texts, portions, word_hashes, words
 
 #: Buckets of hashed words, of which 0 is padding, and latent directions.
 BUCKETS, RANK = 1 << 13, 16
@@ -291,5 +291,6 @@ def _paired(texts: list[bytes | None], items: Items, pairs: tuple[np.ndarray, np
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """The documents that hold no benchmark item."""
-    leaks = find_leaks(docs, benchmark, **options).select(F.col("doc_id").alias("_doc_id")).distinct()
-    return docs.join(leaks, F.col("doc_id").eqNullSafe(F.col("_doc_id")), "left_anti")
+    its_id = free_name(docs, "_doc_id")
+    leaks = find_leaks(docs, benchmark, **options).select(F.col("doc_id").alias(its_id)).distinct()
+    return docs.join(leaks, F.col("doc_id").eqNullSafe(F.col(its_id)), "left_anti")

@@ -12,7 +12,6 @@ find candidates, and the share of agreeing bits verifies them.
 from __future__ import annotations
 
 import hashlib
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -34,9 +33,10 @@ ROWS = 1 << 13
 PORTION = 1 << 22
 #: So few texts walk faster one by one than side by side.
 FEW = 24
+#: Blocks of moves that are kept from text to text.
+KEPT_BLOCKS = 128
 
 
-@lru_cache(128)
 def walk_moves(block: int) -> np.ndarray:
     """``moves[t, c]``: 1 to step past a character of class c at step t of a block of steps."""
     moves = np.frombuffer(np.random.default_rng((SEED, block)).bytes(STEPS * 256), np.uint8).reshape(STEPS, 256) & 1
@@ -72,6 +72,8 @@ class Fingerprinter:
         #: ``bits[k, c]``: bit of a character of class c in sample k.
         self.bits = np.random.default_rng(SEED).integers(0, 2, (BITS, 256), np.uint8)
         self.records = sample_records(longest)
+        #: Moves of the first blocks of steps, which most texts share.
+        self.moves: dict[int, np.ndarray] = {}
 
     def samples(self, steps: np.ndarray) -> np.ndarray:
         """Sampled step of each bit (columns) for texts of so many steps (rows)."""
@@ -87,7 +89,11 @@ class Fingerprinter:
         begins = np.cumsum(counts * STEPS) - counts * STEPS
         seen = np.empty(int(counts.sum()) * STEPS, np.uint8)
         for block, (begin, count) in enumerate(zip(begins.tolist(), counts.tolist())):
-            moves, now = walk_moves(block), at[:count]
+            moves, now = self.moves.get(block), at[:count]
+            if moves is None:
+                moves = walk_moves(block)
+                if block < KEPT_BLOCKS:
+                    self.moves[block] = moves
             under = seen[begin:begin + count * STEPS].reshape(STEPS, count)
             if count > FEW:
                 for here, move in zip(under, moves):

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tagrollup.llm.texts import map_texts
+from tagrollup.llm.texts import free_name, map_texts
 from tagrollup.session import scratch_path
 from tagrollup.sources.fs import exists, partition_values
 
@@ -110,7 +110,8 @@ def drop_frequent_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1,
     """Drop every line whose key occurs in at least ``min_docs`` documents, from all documents.
 
     Returns ``docs`` with ``text`` replaced and the columns ``n_lines`` (before) and ``n_dropped``
-    added. A null text is one empty line; it and texts that lose nothing come back unchanged.
+    added, in place of columns of that name. A null text is one empty line; it and texts that lose
+    nothing come back unchanged.
     ``batches`` is the number of arrivals in which the index takes in the corpus. Rows are
     told apart by ``doc_id``; rows that repeat a ``doc_id`` with another text lose the lines
     dropped from either.
@@ -126,13 +127,14 @@ def drop_frequent_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1,
     index = LineRuns(spark, f"{scratch}/index", min_docs)
     for number in range(batches):
         index.add(counts.where(F.col("arrival") == number).select("line_key", "n_docs"))
-    dropped = (lines.join(index.frequent(), "line_key").groupBy(F.col("doc_id").alias("_doc_id"))
-               .agg(F.sort_array(F.collect_set("line_no")).alias("_dropped")))
-    joined = docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["_doc_id"]), "left")
-    shorter = _without(F.when(F.col("_dropped").isNotNull(), F.col("text")), "_dropped")  # only changed texts travel
+    its_id, gone = free_name(docs, "_doc_id"), free_name(docs, "_dropped")
+    dropped = (lines.join(index.frequent(), "line_key").groupBy(F.col("doc_id").alias(its_id))
+               .agg(F.sort_array(F.collect_set("line_no")).alias(gone)))
+    joined = docs.join(dropped, F.col("doc_id").eqNullSafe(F.col(its_id)), "left")
+    shorter = _without(F.when(F.col(gone).isNotNull(), F.col("text")), gone)  # only changed texts travel
     n_lines = F.length("text") - F.length(F.replace("text", F.lit("\n"), F.lit(""))) + 1
     return joined.withColumns({
         "n_lines": F.coalesce(n_lines, F.lit(1)).cast("bigint"),
-        "n_dropped": F.coalesce(F.size("_dropped"), F.lit(0)).cast("bigint"),
+        "n_dropped": F.coalesce(F.size(gone), F.lit(0)).cast("bigint"),
         "text": F.coalesce(shorter, "text"),
-    }).drop("_doc_id", "_dropped")
+    }).drop(its_id, gone)

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagrollup.llm.texts import BLANKS
+from tagrollup.llm.texts import BLANKS, free_name
 from tagrollup.session import checkpointed
 
 #: Sources in order of name weigh these in turn.
@@ -88,6 +88,7 @@ def mix(docs: DataFrame, share: float = 1.5, most: float = 2.0, weights: tuple[i
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: every document as often as ``mix`` draws it. ``doc_id`` tells documents apart."""
+    its_id, copy = free_name(docs, "_doc_id"), free_name(docs, "_copy")
     copies = mix(docs, **options).where("copies > 0").select(
-        F.col("doc_id").alias("_doc_id"), F.explode(F.sequence(F.lit(1), "copies")).alias("_copy"))
-    return docs.join(copies, docs["doc_id"].eqNullSafe(F.col("_doc_id"))).select(*docs.columns)
+        F.col("doc_id").alias(its_id), F.explode(F.sequence(F.lit(1), "copies")).alias(copy))
+    return docs.join(copies, F.col("doc_id").eqNullSafe(F.col(its_id))).select(*docs.columns)

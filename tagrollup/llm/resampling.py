@@ -19,7 +19,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagrollup.llm.texts import map_texts, portions
+from tagrollup.llm.texts import free_name, map_texts, portions
 from tagrollup.session import checkpointed
 
 BUCKETS = 10_000
@@ -154,5 +154,6 @@ def resample(docs: DataFrame, target: DataFrame, percent: int = 25, min_words: i
 
 def resampled_documents(docs: DataFrame, target: DataFrame, **options) -> DataFrame:
     """The drawn documents with all their columns. Rows equal in ``doc_id`` are kept if one of them is drawn."""
-    drawn = resample(docs, target, **options).where(F.col("rank").isNotNull()).select(F.col("doc_id").alias("_drawn_id"))
-    return docs.join(drawn, docs["doc_id"].eqNullSafe(drawn["_drawn_id"]), "left_semi")
+    its_id = free_name(docs, "_doc_id")
+    drawn = resample(docs, target, **options).where(F.col("rank").isNotNull()).select(F.col("doc_id").alias(its_id))
+    return docs.join(drawn, F.col("doc_id").eqNullSafe(F.col(its_id)), "left_semi")

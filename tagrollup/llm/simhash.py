@@ -25,6 +25,8 @@ from tagrollup.session import checkpointed
 
 SEED = 42
 ALL = np.uint64(0xFFFFFFFFFFFFFFFF)
+#: Planes that are compared before finished blocks are dropped.
+STRIDE = 4
 
 
 def fingerprint(text: bytes | None, shingle: int) -> int:
@@ -65,21 +67,29 @@ def planes_of(members: np.ndarray, bits: list[int]) -> np.ndarray:
 def near_lanes(planes: np.ndarray, bits: list[int], member: int, radius: int) -> np.ndarray:
     """Words whose set bits mark the members within ``radius`` bits of ``member``.
 
-    The counters start so that the bit after ``radius`` differences carries out of them. Once
-    every lane of every block has overflowed, the remaining planes cannot change the answer.
+    The counters start so that the bit after ``radius`` differences carries out of them. A word is a
+    block of 64 members. Once all its lanes have overflowed, the remaining planes can't change its
+    answer, and only the other blocks go on.
     """
     width = max(1, radius.bit_length())
     start = (1 << width) - 1 - radius
     counters = [np.full(planes.shape[1], ALL if start >> k & 1 else 0, np.uint64) for k in range(width)]
     over = np.zeros(planes.shape[1], np.uint64)
-    for plane, bit in zip(planes, bits):
-        carry = plane ^ ALL if member >> bit & 1 else plane.copy()
-        for k, counter in enumerate(counters):
-            counters[k], carry = counter ^ carry, counter & carry
-        over |= carry
-        if (over == ALL).all():
-            break
-    return ~over
+    near, blocks = np.zeros(planes.shape[1], np.uint64), np.arange(planes.shape[1])
+    for low in range(0, len(bits), STRIDE):
+        part = planes[low:low + STRIDE]
+        for plane, bit in zip(part if len(blocks) == len(near) else part[:, blocks], bits[low:low + STRIDE]):
+            carry = plane ^ ALL if member >> bit & 1 else plane.copy()
+            for k, counter in enumerate(counters):
+                counters[k], carry = counter ^ carry, counter & carry
+            over |= carry
+        going = over != ALL
+        if not going.all():
+            blocks, over, counters = blocks[going], over[going], [counter[going] for counter in counters]
+            if not len(blocks):
+                break
+    near[blocks] = ~over
+    return near
 
 
 def spanning_links(members: np.ndarray, radius: int) -> list[tuple[int, int]]:
@@ -118,7 +128,9 @@ def near_links(prints: DataFrame, radius: int = 2) -> DataFrame:
     signed = [m - (1 << 64) if m >> 63 else m for m in masks]
     keys = F.array(*(F.struct(F.lit(i).alias("mask"), F.col("fingerprint").bitwiseAND(F.lit(m)).alias("key"))
                      for i, m in enumerate(signed)))
-    buckets = (prints.select("fingerprint", F.explode(keys).alias("bucket")).groupBy("bucket")
+    # Each fingerprint grows to one row per mask: deal them out first, or a few tasks would do all of it.
+    spread = prints.select("fingerprint").repartition(prints.sparkSession.sparkContext.defaultParallelism * 4, "fingerprint")
+    buckets = (spread.select("fingerprint", F.explode(keys).alias("bucket")).groupBy("bucket")
                .agg(F.collect_list("fingerprint").alias("members")).where(F.size("members") > 1).select("members"))
 
     def compare(batches):

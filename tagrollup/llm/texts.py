@@ -71,6 +71,14 @@ def portions(texts: list[bytes | None], size: int):
         yield slice(start, len(texts))
 
 
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name``, or a longer one if ``docs`` has such a column, in any case."""
+    taken = {column.lower() for column in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def in_sample(doc_id: Column, folds: int, held: int) -> Column:
     """True for documents outside the held-out fold ``crc32(doc_id as text) mod folds = held``."""
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % folds != held

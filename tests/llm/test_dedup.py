@@ -107,3 +107,24 @@ def test_near_duplicates_of_the_odd_table(spark, data_root):
 def test_one_document_of_each_group_stays(spark):
     kept = simhash.keep_one_per_group(table(spark, ["a b c d", "A b c d", None, "", "e f g h"]))
     assert sorted(r.doc_id for r in kept.collect()) == [0, 2, 4]
+
+
+def test_finished_blocks_are_abandoned():
+    class Watched(np.ndarray):
+        compared: list = []
+
+        def __getitem__(self, at):
+            found = super().__getitem__(at)
+            if isinstance(at, tuple):
+                self.compared.append(found.shape[1])
+            return found
+
+    rng = np.random.default_rng(5)
+    members = rng.integers(0, 1 << 63, 64 * 50, np.uint64)
+    members[70] = members[3] ^ np.uint64(5)  # one member of the second block is near the one looked for
+    bits = list(range(64))
+    planes = simhash.planes_of(members, bits)
+    near = simhash.near_lanes(planes.view(Watched), bits, int(members[3]), 2)
+    found = np.flatnonzero(np.unpackbits(np.asarray(near).view(np.uint8), bitorder="little"))
+    assert found.tolist() == [3, 70]
+    assert Watched.compared[-1] == 2 and sum(Watched.compared) < 50 * len(bits) / simhash.STRIDE / 2
