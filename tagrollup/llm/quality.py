@@ -1,10 +1,11 @@
 """Text quality without labels: heuristics vote, their accuracies are estimated, a scorer learns.
 
-Several rough heuristics each call a text good or bad, or stay silent. Expectation-maximisation
-finds how often each one is right when it speaks from how far they agree, and so how likely
-each pattern of votes means a good text. These likelihoods are the labels from which a linear scorer over
-hashed word shapes is trained; the scorer then judges every text, also where the heuristics
-are silent.
+Several rough heuristics each measure one trait of a text and call it bad, good or neither.
+Nearly every text has votes from most of them, and each kind of junk is seen by more than one.
+Expectation-maximisation finds, from how the votes fall together, how often each heuristic says what
+of good and of bad texts, and so how likely each pattern of votes means a good text. These
+likelihoods are the labels from which a linear scorer over hashed word shapes is trained; the
+scorer then judges every text, also where the heuristics are undecided.
 """
 
 from __future__ import annotations
@@ -16,61 +17,91 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagrollup.llm.texts import WordIds, low_hash, map_texts
+from tagrollup.llm.texts import BLANKS, WordIds, low_hash, map_texts
 from tagrollup.session import checkpointed
 
 BUCKETS = 1 << 14
 BAD, SILENT, GOOD = 0, 1, 2
-LETTERS = bytes(range(65, 91)) + bytes(range(97, 123))
-SMALL = bytes(range(97, 123))
+LETTERS = bytes(range(65, 91)) + bytes(range(97, 123)) + bytes(range(128, 256))
+SMALL, CAPITALS = bytes(range(97, 123)), bytes(range(65, 91))
 MARKS = b"#$%&*|<>{}[]=^~\\_@"
 
 
-#: What the votes are about, in order. All but the last only ever call a text bad.
-HEURISTICS = ("marks", "capitals", "stutter", "repeated_pairs", "shouting", "few_letters", "run_on", "plain_prose")
+#: What is measured, and the values beyond which a text is bad and up to which it is good. For
+#: letters and plain words more is better. Exclamations, if few, say nothing.
+LIMITS = {
+    "marks a word": (0.2, 0.02),
+    "capitals among letters": (0.4, 0.1),
+    "words that repeat the one before": (0.3, 0.05),
+    "pairs of words seen before": (0.5, 0.15),
+    "double exclamation marks a word": (0.1, -1.0),
+    "letters among characters": (0.8, 0.9),
+    "words of letters alone": (0.7, 0.9),
+    "words a sentence": (80.0, 30.0),
+}
+BAD_LIMIT, GOOD_LIMIT = np.array(list(LIMITS.values())).T
+MORE_IS_BAD = np.where(BAD_LIMIT > GOOD_LIMIT, 1, -1)
+#: Letters become a, blanks stay, digits 0, and the rest a full stop.
+KINDS = bytes(97 if c in LETTERS else 32 if c in BLANKS.encode() else 48 if 48 <= c < 58 else 46 for c in range(256))
+
+
+def traits(text: bytes) -> list[float]:
+    """What ``LIMITS`` names, for a text with at least one word."""
+    found = text.split()
+    n, letters = len(found), len(text) - len(text.translate(None, LETTERS))
+    small = len(text) - len(text.translate(None, SMALL))
+    capitals = len(text) - len(text.translate(None, CAPITALS))
+    pairs = list(zip(found, found[1:]))
+    ends = 1 + text.count(b".") + text.count(b"?") + text.count(b"!")
+    plain = sum(word.strip(b".").isalpha() for word in text.translate(KINDS).split())
+    return [(len(text) - len(text.translate(None, MARKS))) / n, capitals / max(1, capitals + small),
+            sum(a == b for a, b in pairs) / n, 1 - len(set(pairs)) / max(1, len(pairs)), text.count(b"!!") / n,
+            letters / sum(map(len, found)), plain / n, n / ends]
 
 
 def votes(text: bytes | None) -> list[int]:
     """One vote of each heuristic on a text; a text without words is bad to all."""
-    raw = text or b""
-    found = raw.split()
-    if not found:
-        return [BAD] * len(HEURISTICS)
-    letters = len(raw) - len(raw.translate(None, LETTERS))
-    small = len(raw) - len(raw.translate(None, SMALL))
-    pairs = list(zip(found, found[1:]))
-    marks = (len(raw) - len(raw.translate(None, MARKS))) / len(found)
-    capitals = (letters - small) / max(1, letters)
-    stutter = sum(a == b for a, b in pairs) / len(found)
-    repeated = 1 - len(set(pairs)) / max(1, len(pairs))
-    shouting = raw.count(b"!!") / len(found)
-    ends = 1 + raw.count(b".") + raw.count(b"?") + raw.count(b"!")
-    flaws = [marks > 0.2, capitals > 0.4, stutter > 0.3, repeated > 0.5, shouting > 0.1,
-             letters < 0.5 * len(raw), len(found) > 80 * ends]
-    prose = marks < 0.1 and capitals < 0.3 and stutter < 0.2 and repeated < 0.4 and len(found) < 60 * ends
-    return [BAD if flaw else SILENT for flaw in flaws] + [GOOD if prose else SILENT]
-
-
-def estimate(patterns: np.ndarray, counts: np.ndarray, rounds: int = 50, start: float = 0.85) -> np.ndarray:
-    """How often each heuristic is right when it votes, from vote patterns and their numbers of texts.
-
-    Expectation-maximisation from equal accuracies. Heuristics are taken to err independently
-    of each other, silence says nothing, and good and bad texts are held equally likely: a
-    kind of junk that only one heuristic sees would otherwise lose to the mass of good texts.
+    if not text or not text.strip():
+        return [BAD] * len(LIMITS)
+    found = np.array(traits(text)) * MORE_IS_BAD
+    return np.where(found > BAD_LIMIT * MORE_IS_BAD, BAD, np.where(found < GOOD_LIMIT * MORE_IS_BAD, GOOD, SILENT)).tolist()
+
+
+class Voters(NamedTuple):
+    """How the heuristics vote: the shares of bad and good texts, and of each vote on either."""
+
+    classes: np.ndarray
+    #: ``says[c, h, v]``: chance that heuristic h votes v on a text of class c (0 bad, 1 good).
+    says: np.ndarray
+
+
+#: What a heuristic is taken to say of bad and of good texts before any is seen: junk of one kind looks good to
+#: most heuristics, but good texts seldom look bad to any.
+FIRST_GUESS = np.array([[0.4, 0.3, 0.3], [0.01, 0.39, 0.6]])
+
+
+def estimate(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100, weight: float = 10) -> Voters:
+    """Learn how each heuristic votes from vote patterns and their numbers of texts.
+
+    Expectation-maximisation with the heuristics taken as independent within each class. The
+    first guess says which class is which and counts as ``weight`` texts.
     """
-    accuracy = np.full(len(HEURISTICS), start)
+    voted = (patterns[:, :, None] == np.arange(3)).astype(float)
+    prior = np.repeat(FIRST_GUESS[:, None], patterns.shape[1], axis=1)
+    found = Voters(np.array([0.5, 0.5]), prior)
     for _ in range(rounds if len(patterns) else 0):
-        good = posterior(patterns, accuracy)[:, None]
-        right = np.where(patterns == GOOD, good, np.where(patterns == BAD, 1 - good, 0)) * counts[:, None]
-        voted = (patterns != SILENT) * counts[:, None]
-        accuracy = np.clip((right.sum(axis=0) + 10 * start) / (voted.sum(axis=0) + 10), 0.51, 0.999)
-    return accuracy
+        good = posterior(patterns, found)
+        share = np.stack([1 - good, good]) * counts
+        says = np.einsum("cp,phv->chv", share, voted) + weight * prior
+        found = Voters((share.sum(axis=1) + weight) / (counts.sum() + 2 * weight), says / says.sum(axis=2, keepdims=True))
+    return found
 
 
-def posterior(patterns: np.ndarray, accuracy: np.ndarray) -> np.ndarray:
+def posterior(patterns: np.ndarray, voters: Voters) -> np.ndarray:
     """Chance that texts with these vote patterns are good."""
-    odds = (patterns - SILENT) @ np.log(accuracy / (1 - accuracy))
-    return 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
+    logs = np.log(voters.classes)[:, None] + np.log(
+        voters.says[:, np.arange(patterns.shape[1]), patterns]).sum(axis=2)
+    return 1 / (1 + np.exp(np.clip(logs[0] - logs[1], -500, 500)))
 
 
 #: Small letters and bytes beyond ASCII become a, capitals A, digits 0; other marks stay.
@@ -135,8 +166,8 @@ def fit(docs: DataFrame, sample: int = 10_000) -> QualityModel:
 
     voted = checkpointed(map_texts(docs, vote, "doc_id bigint, votes int", "doc_id"))
     totals = voted.groupBy("votes").count().toPandas()
-    digits = 3 ** np.arange(len(HEURISTICS))[::-1]
-    accuracy = estimate(totals["votes"].to_numpy()[:, None] // digits % 3, totals["count"].to_numpy(float))
+    digits = 3 ** np.arange(len(LIMITS))[::-1]
+    voters = estimate(totals["votes"].to_numpy()[:, None] // digits % 3, totals["count"].to_numpy(float))
 
     low = voted.where(low_hash("doc_id", sample, int(totals["count"].sum())))
     chosen = low.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).select(F.col("doc_id").alias("_doc_id"), "votes")
@@ -150,7 +181,7 @@ def fit(docs: DataFrame, sample: int = 10_000) -> QualityModel:
                    "shares": [s.astype(np.float64).tobytes() for _, s in found]}
 
     rows = map_texts(picked, count, "votes int, buckets binary, shares binary", "votes").toPandas()
-    labels = posterior(rows["votes"].to_numpy(np.int64)[:, None] // digits % 3, accuracy) if len(rows) else np.zeros(0)
+    labels = posterior(rows["votes"].to_numpy(np.int64)[:, None] // digits % 3, voters) if len(rows) else np.zeros(0)
     return train([(np.frombuffer(b, np.int64), np.frombuffer(s)) for b, s in zip(rows["buckets"], rows["shares"])], labels)
 
 
