@@ -83,6 +83,26 @@ def missing_days(daily: DataFrame, channel: str, period: Period) -> DataFrame:
         *SERIES, time.from_micros(F.col("us")).alias("period_end"))
 
 
+#: Why a day is missing from the store: the feed can fill it, has only damaged lines for it, or never brought it.
+NOT_LOADED, MALFORMED, NOT_SENT = "not_loaded", "malformed", "not_sent"
+
+
+def explain_missing_days(missing: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The missing days with a ``cause``, the number of feed ``lines`` for the day and when the last one arrived.
+
+    ``outcomes`` are feed lines as :func:`feed.line_subjects` gives them: even a
+    malformed line belongs to a day if its series and time can be read.
+    Lines of days that aren't missing drop out at the join, before anything
+    is counted.
+    """
+    key = [*SERIES, "period_end"]
+    found = outcomes.join(missing, key).groupBy(*key).agg(
+        F.count("*").alias("lines"), F.max("received_at").alias("last_received"), F.bool_or(F.col("reason").isNull()).alias("_good"))
+    cause = F.when(F.col("_good"), NOT_LOADED).when(F.col("lines") > 0, MALFORMED).otherwise(NOT_SENT)
+    return missing.join(found, key, "left").select(
+        *key, cause.alias("cause"), F.coalesce("lines", F.lit(0)).cast("long").alias("lines"), "last_received")
+
+
 def untagged_series(daily: DataFrame, tags: DataFrame) -> DataFrame:
     """Stored series that no tag row describes, with their row counts."""
     counts = daily.groupBy(*SERIES).agg(F.count(F.lit(1)).cast("long").alias("rows"))

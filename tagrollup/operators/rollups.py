@@ -170,6 +170,29 @@ def reconcile_days_to_range(daily: DataFrame, tags: DataFrame, channel: str, per
                          (F.col("month_count") - F.col("days_count")).alias("gap_count"))
 
 
+def reconcile_tag_keys(daily: DataFrame, tags: DataFrame, channel: str, period: Period,
+                       excluded_keys: Iterable[str] = filters.EXCLUDED_TAG_KEYS,
+                       excluded_values: Iterable[str] = filters.EXCLUDED_TAG_VALUES) -> DataFrame:
+    """Per tag key: the channel's total, the part its tags cover, and what the rollup counts for it.
+
+    A series that holds a key twice counts once in the covered total and
+    twice in the rollup's.  Each series is summed first and meets each of
+    its keys once, with the number of its tag rows.
+    """
+    per_series = rollup_series_period(daily, channel, period)
+    kept = clean_tags(tags, excluded_keys, excluded_values)
+    keys = kept.groupBy(*SERIES, "tag_key").agg(F.count("*").alias("copies"))
+    whole = per_series.groupBy("channel").agg(
+        F.sum("sum_value").alias("channel_sum"), F.sum("sample_count").alias("channel_count"), F.count("*").alias("_series"))
+    by_key = per_series.join(keys, SERIES).groupBy("tag_key", "channel").agg(
+        F.sum("sum_value").alias("covered_sum"), F.sum(F.col("sum_value") * F.col("copies")).alias("tags_sum"),
+        F.sum("sample_count").alias("covered_count"), F.sum(F.col("sample_count") * F.col("copies")).alias("tags_count"),
+        F.count("*").alias("_covered"))
+    return by_key.join(whole, "channel").select(
+        "tag_key", "channel", "channel_sum", "covered_sum", "tags_sum", "channel_count", "covered_count", "tags_count",
+        (F.col("_series") - F.col("_covered")).alias("uncovered_series"))
+
+
 def rollup_tag_pairs(daily: DataFrame, tags: DataFrame, channel: str, period: Period,
                      first_key: str = "zipCode", second_key: str = "segment",
                      first_name: str = "zip_code", second_name: str = "segment") -> DataFrame:

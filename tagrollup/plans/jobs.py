@@ -129,6 +129,24 @@ def import_exported_days(spark: SparkSession, folder: str, channel: str, table_p
     return keyed.consolidation_table(table_path).upsert(rows.select(*schemas.columns(schemas.CONSOLIDATION)))
 
 
+def migrate_consolidations(rows: DataFrame, table_path: str) -> DataFrame:
+    """Upsert an older consolidation table, with its columns ``key, value, channel, start, end, sum, min, max, counter``.
+
+    Its bounds are ISO-8601 text, and rows that span exactly 24 hours hold
+    their minimum and maximum the wrong way round; both are put right.  A
+    row whose bounds can't be read fails the job before anything is written.
+    """
+    start, end = time.parse_label(F.col("start")), time.parse_label(F.col("end"))
+    placed = checkpointed(rows.withColumns({"period_start": start, "period_end": end}))
+    if placed.where(F.col("period_start").isNull() | F.col("period_end").isNull()).take(1):
+        raise MalformedInputError("the table holds rows whose start or end is no ISO-8601 instant")
+    is_day = time.micros(F.col("period_end")) - time.micros(F.col("period_start")) == DAY_US
+    return keyed.consolidation_table(table_path).upsert(placed.select(
+        F.col("key").alias("tag_key"), F.col("value").alias("tag_value"), "channel", "period_start", "period_end",
+        F.col("sum").alias("sum_value"), F.when(is_day, F.col("max")).otherwise(F.col("min")).alias("min_value"),
+        F.when(is_day, F.col("min")).otherwise(F.col("max")).alias("max_value"), F.col("counter").alias("sample_count")))
+
+
 def upsert_daily(daily: DataFrame, tags: DataFrame, channel: str, period: Period, table_path: str) -> DataFrame:
     """Upsert each day's per-tag summaries, with their bounds, into the consolidation table."""
     cons = rollups.rollup_tags_daily(daily, tags, channel, period)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 from ..functions import time
-from ..operators import approx, completion, filters, profiles, rollups, tag_history, versions
+from ..operators import approx, completion, filters, outliers, profiles, rollups, spellings, tag_history, versions
 from ..session import configure, scratch_path
 from ..sources import feed, tables, tags as tag_text
 from . import defaults, jobs
@@ -303,6 +303,31 @@ def approx_daily_sum_quantiles(spark: SparkSession, tables_dir: str) -> DataFram
     return approx.approx_daily_sum_quantiles(daily, tags, defaults.CHANNEL, defaults.PERIOD, defaults.LOOKUP_KEY)
 
 
+def consolidate_unified_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-tag daily summaries with all spellings of a tag value under the usual one."""
+    daily, tags = _inputs(spark, tables_dir, "meter_days", "series_tags")
+    return spellings.rollup_unified_tags_daily(daily, tags, defaults.CHANNEL, defaults.PERIOD)
+
+
+def reconcile_tag_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of the channel's volume each tag key covers, and how much it counts more than once."""
+    daily, tags = _inputs(spark, tables_dir, "meter_days", "series_tags")
+    return rollups.reconcile_tag_keys(daily, tags, defaults.CHANNEL, defaults.PERIOD)
+
+
+def explain_missing_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every missing day of a series, and whether the feed can fill it."""
+    daily, lines = _inputs(spark, tables_dir, "meter_days", "feed_lines")
+    missing = profiles.missing_days(daily, defaults.CHANNEL, defaults.PERIOD)
+    return profiles.explain_missing_days(missing, feed.line_subjects(lines))
+
+
+def flag_unusual_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Summaries that stand far out from the same series' last four weeks."""
+    (daily,) = _inputs(spark, tables_dir, "meter_days")
+    return outliers.flag_unusual_days(daily, defaults.CHANNEL, defaults.PERIOD)
+
+
 def complete_daily_sums(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every series' daily sums with its missing days estimated between measured ones."""
     (daily,) = _inputs(spark, tables_dir, "meter_days")

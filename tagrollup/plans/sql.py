@@ -359,3 +359,41 @@ SELECT source, channel, period_end,
               (epoch_us(period_end) - epoch_us(b[1])) / (epoch_us(a[1]) - epoch_us(b[1])) END AS sum_value,
        estimated
 FROM nearest"""
+
+CONSOLIDATE_UNIFIED_TAGS_SQL = f"""WITH {RANGE_CTE}, spelled AS (
+  SELECT tag_key, tag_value, count(*) AS n, lower({_TRIM.format(x='tag_value')}) AS v FROM kept_tags GROUP BY ALL
+), usual AS (
+  SELECT tag_key, tag_value, first_value(tag_value) OVER (PARTITION BY tag_key, v ORDER BY n DESC, tag_value) AS usual FROM spelled
+)
+SELECT tag_key, usual AS tag_value, channel, date - INTERVAL 24 HOURS AS period_start, date AS period_end, {MERGE}
+FROM day_ends JOIN kept_tags USING (source, channel) JOIN usual USING (tag_key, tag_value)
+GROUP BY tag_key, usual, channel, date"""
+
+RECONCILE_TAG_KEYS_SQL = f"""WITH {RANGE_CTE}, keyed AS (SELECT DISTINCT source, channel, tag_key FROM kept_tags),
+covered AS (SELECT tag_key, sum(sum_value) AS s, CAST(sum(sample_count) AS BIGINT) AS n, count(DISTINCT source) AS series
+            FROM scanned JOIN keyed USING (source, channel) GROUP BY tag_key),
+counted AS (SELECT tag_key, sum(sum_value) AS s, CAST(sum(sample_count) AS BIGINT) AS n
+            FROM scanned JOIN kept_tags USING (source, channel) GROUP BY tag_key),
+whole AS (SELECT sum(sum_value) AS s, CAST(sum(sample_count) AS BIGINT) AS n, count(DISTINCT source) AS series FROM scanned)
+SELECT tag_key, 'GDT' AS channel, w.s AS channel_sum, v.s AS covered_sum, t.s AS tags_sum, w.n AS channel_count,
+       v.n AS covered_count, t.n AS tags_count, w.series - v.series AS uncovered_series
+FROM covered v JOIN counted t USING (tag_key) CROSS JOIN whole w"""
+
+EXPLAIN_MISSING_DAYS_SQL = f"""WITH {FEED_CTE}, missing AS (SELECT * FROM ({MISSING_DAYS_PER_SERIES_SQL})),
+about AS (SELECT f[1] AS source, f[2] AS channel, TRY_CAST(f[3] AS BIGINT) AS ms, received_at, reason FROM feed_checked
+          WHERE len(f) >= 3 AND {_is_int('f[3]', 'BIGINT')})
+SELECT m.source, m.channel, m.period_end,
+       CASE WHEN count(a.ms) FILTER (reason IS NULL) > 0 THEN 'not_loaded' WHEN count(a.ms) > 0 THEN 'malformed' ELSE 'not_sent' END AS cause,
+       count(a.ms) AS lines, max(a.received_at) AS last_received
+FROM missing m LEFT JOIN about a ON a.source = m.source AND a.channel = m.channel AND a.ms * 1000 = epoch_us(m.period_end)
+GROUP BY ALL"""
+
+FLAG_UNUSUAL_DAYS_SQL = f"""WITH facts AS (
+  SELECT source, channel, date, sum_value / sample_count AS reading FROM meter_days
+  WHERE channel = 'GDT' AND sample_count > 0 AND isfinite(sum_value)
+), known AS (
+  SELECT f.source, f.channel, f.date, f.reading, list(h.reading) AS hist, median(h.reading) AS usual
+  FROM facts f JOIN facts h ON h.source = f.source AND h.date < f.date AND h.date >= f.date - INTERVAL 672 HOURS
+  WHERE f.date > {START} AND f.date <= {END} GROUP BY ALL HAVING count(*) >= 14
+), spreads AS (SELECT *, list_median(list_transform(hist, lambda x: abs(x - usual))) AS spread FROM known)
+SELECT source, channel, date, reading, usual, spread FROM spreads WHERE abs(reading - usual) > 6 * spread"""

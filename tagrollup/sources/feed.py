@@ -94,6 +94,13 @@ def quarantine_feed_lines(feed: DataFrame) -> DataFrame:
     return _quarantined(classify_feed(feed))
 
 
+def line_subjects(feed: DataFrame) -> DataFrame:
+    """Every feed line whose series and time can be read: which day it is about, and why it was rejected, if it was."""
+    return classify_feed(feed).where(F.col("_epoch").isNotNull()).select(
+        F.col("_source").alias("source"), F.col("_channel").alias("channel"),
+        time.epoch_ms_to_timestamp(F.col("_epoch")).alias("period_end"), "reason", "received_at")
+
+
 def parse_outcomes(feed: DataFrame) -> DataFrame:
     """Every feed line with its reason (null when well-formed) and its parsed
     source and date (null when malformed)."""
