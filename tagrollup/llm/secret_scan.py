@@ -32,12 +32,18 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 #: Every hex secret and every base64 blob lies in such a run.
 LONG_RUN = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+#: Base64 broken into lines, as mail and key files hold it.
+WRAPPED = re.compile(r"(?:[A-Za-z0-9+/_-]{32,}\r?\n[\x20\t]{0,8})+[A-Za-z0-9+/_-]+={0,2}")
+#: Where compressed data may begin in base64: at its start, or after the path or name it follows.
+PACKED = re.compile(r"(?:^|(?<=[/_-]))(?=H4sI|e[AFJN])")
 PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 UNICODE = re.compile(r"(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}|\\U[0-9A-Fa-f]{8})+")
 #: Inflated data is read to its end in layers of about this many bytes, so that a few bytes cannot fill a task's memory.
 LAYER_BYTES = 1 << 22
 #: Characters that no secret and no encoding contains, after which inflated data is cut.
 BREAKS = (b"\n", b"\r", b"\t", b"\0", b",", b";")
+#: Data without such a character is cut after this many bytes, and the next layer begins so many before the cut.
+MOST_BYTES, OVERLAP = 4 * LAYER_BYTES, 1 << 16
 
 Spans = set[tuple[int, int, int]]
 
@@ -100,7 +106,10 @@ def _unwrap(data: bytes) -> Iterator[bytes] | None:
 
 
 def _layers(parts: Iterable[bytes]) -> Iterator[bytes]:
-    """Parts joined to layers that cut no secret and no encoding in two."""
+    """Parts joined to layers that cut no secret and no encoding in two.
+
+    Only data that goes on for ``MOST_BYTES`` without a place to cut at may lose what is longer than ``OVERLAP``.
+    """
     held: list[bytes] = []
     size = 0
     for part in parts:
@@ -110,24 +119,34 @@ def _layers(parts: Iterable[bytes]) -> Iterator[bytes]:
             yield b"".join([*held, part[:cut]])
             held, size = [], len(part) - cut
         held.append(part[cut:])
+        if size >= MOST_BYTES:
+            yield (whole := b"".join(held))
+            held, size = [whole[-OVERLAP:]], OVERLAP
     yield b"".join(held)
 
 
-def _unbase64(run: str) -> Iterator[str]:
-    """Text inside a base64 run, inflated if it is compressed; nothing when there is no text."""
-    body = run.rstrip("=").replace("-", "+").replace("_", "/")
-    if len(body) % 4 == 1:
-        return
+def _decoded(body: str) -> bytes:
+    """Bytes of base64 characters, less a last one that begins no byte."""
+    body = body[:len(body) - (len(body) % 4 == 1)]
     try:
-        data = base64.b64decode(body + "=" * (-len(body) % 4))
+        return base64.b64decode(body + "=" * (-len(body) % 4))
     except binascii.Error:
-        return
-    for layer in _layers(_unwrap(data) or ()):
-        yield layer.decode("utf-8", "replace")
-    try:
-        yield data.decode("utf-8")
-    except UnicodeDecodeError:
-        return
+        return b""
+
+
+def _unbase64(run: str) -> Iterator[str]:
+    """What a base64 run may hold: compressed data, inflated, and text from each of the four places it may begin at.
+
+    Encoded text can follow other characters of the alphabet, such as a path, so only one reading
+    makes sense, and the others hold nothing to find. Bytes that are no UTF-8 are passed over, and the
+    zeros of wider encodings left out.
+    """
+    body = run.rstrip("=").replace("-", "+").replace("_", "/")
+    for begin in PACKED.finditer(run.rstrip("=")):
+        for layer in _layers(_unwrap(_decoded(body[begin.start():])) or ()):
+            yield layer.replace(b"\0", b"").decode("utf-8", "replace")
+    for skipped in range(4):
+        yield _decoded(body[skipped:]).replace(b"\0", b"").decode("utf-8", "replace")
 
 
 def _replaced(text: str, starts: np.ndarray, ends: np.ndarray, pattern: re.Pattern, decode) -> tuple:
@@ -145,10 +164,10 @@ def _replaced(text: str, starts: np.ndarray, ends: np.ndarray, pattern: re.Patte
 
 def _undone(text: str, raw: bytes, runs: list[re.Match], starts: np.ndarray | None, ends: np.ndarray | None) -> Iterator[tuple]:
     """Further layers of one layer, each with the start and end in the document of every character."""
-    for run in runs:
+    for run in chain(runs, WRAPPED.finditer(text) if runs and b"\n" in raw else ()):
         a, b = run.span()
         span = (a, b) if starts is None else (int(starts[a]), int(ends[b - 1]))
-        for plain in _unbase64(run[0]):
+        for plain in _unbase64("".join(run[0].split())):
             yield plain, np.broadcast_to(span[0], len(plain)), np.broadcast_to(span[1], len(plain))
     for mark, pattern, decode in ((b"%", PERCENT, _unpercent), (b"\\", UNICODE, _ununicode)):
         if mark in raw and pattern.search(text):
