@@ -63,7 +63,7 @@ def test_golden_lookup_after_export(spark, golden, scratch):
     found = jobs.lookup(spark, scratch, "zipCode").collect()
     assert sorted((r["tag_value"], r["sum_value"], r["min_value"], r["max_value"], r["sample_count"]) for r in found) \
         == [("3452", -3.0, -4.0, 1.0, 2), ("3452", 30.0, 1.0, 9.0, 9)]
-    lines = {r[0] for r in spark.read.text(f"{scratch}/day").collect()}
+    lines = {r[0] for r in spark.read.option("recursiveFileLookup", "true").text(f"{scratch}/day").collect()}
     assert {"(zipCode,3452,-3.0,-4.0,1.0,2)", "(zipCode,3452,30.0,1.0,9.0,9)"} <= lines
     assert len(lines) == 5
 
