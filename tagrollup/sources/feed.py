@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .. import schemas
 from ..functions import numbers, text, time
 
 TOO_FEW_FIELDS = "too_few_fields"
