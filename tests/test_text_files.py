@@ -10,6 +10,7 @@ from fixtures import GOLDEN_FEED, GOLDEN_TAGS, feed_frame, tag_frame
 from tagrollup import schemas
 from tagrollup.operators.tag_history import series_tag_history
 from tagrollup.plans import jobs
+from tagrollup.session import configure
 from tagrollup.sources.text_files import read_text_files
 from tagrollup.streaming.measurement_files import stream_measurement_files
 
@@ -99,3 +100,16 @@ def test_tag_history_restores_every_export(spark):
         assert sorted(valid) == sorted(held[t])
     runs = sum(tag not in held[times[i - 1]] or not i for i, t in enumerate(times) for tag in held[t])
     assert len(found) == runs
+
+
+def test_a_task_lists_many_small_files(spark, tmp_path):
+    configure(spark)
+    for i in range(150):
+        _put(tmp_path, f"{i}/upload.csv", [str(i)])
+    spark.sparkContext.setJobGroup("listing", "listing")
+    rows = read_text_files(spark, str(tmp_path))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(job).stageIds]
+    assert stages and max(stage.numTasks for stage in stages) <= 64
+    assert rows.count() == 150
