@@ -113,3 +113,16 @@ def test_a_task_lists_many_small_files(spark, tmp_path):
     stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(job).stageIds]
     assert stages and max(stage.numTasks for stage in stages) <= 64
     assert rows.count() == 150
+
+
+def test_loading_reads_each_line_once(spark, tmp_path, monkeypatch):
+    lines, seen = feed_frame(spark, GOLDEN_FEED), spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(jobs.text_files, "read_text_files", lambda *_: lines.mapInPandas(count, lines.schema))
+    jobs.load_measurement_files(spark, "unused", f"{tmp_path}/store", f"{tmp_path}/quarantine")
+    assert seen.value == lines.count()
