@@ -126,3 +126,9 @@ def test_loading_reads_each_line_once(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(jobs.text_files, "read_text_files", lambda *_: lines.mapInPandas(count, lines.schema))
     jobs.load_measurement_files(spark, "unused", f"{tmp_path}/store", f"{tmp_path}/quarantine")
     assert seen.value == lines.count()
+
+
+def test_a_task_reads_a_bounded_part_of_a_large_table(spark):
+    """A compressed feed grows about eightfold when a task reads and sorts its part."""
+    configure(spark)
+    assert spark.conf.get(BLOCK) == "32m"
