@@ -280,20 +280,19 @@ def test_tasks_go_on_training_and_agree_on_one_model(spark):
     assert [p.shape for p in model] == language_model.SHAPES
 
 
-def test_windows_come_from_every_part_of_the_corpus(spark, corpus, monkeypatch):
-    monkeypatch.setattr(language_model, "EVERY", 1)
+def test_windows_come_from_every_part_of_the_corpus(spark, corpus):
     with open(f"{os.environ['TOKENIZER_DIR']}/{language_model.VOCABULARY}", "rb") as file:
         ranks = file.read()
     docs = spark.createDataFrame([row[:2] for row in corpus] + [(900, None)], "doc_id bigint, text string").coalesce(1)
     found = [row.ids for row in language_model.training_windows(docs, ranks).collect()]
     windows = np.frombuffer(b"".join(found), np.uint16).reshape(-1, language_model.WINDOW + 1)
-    subwords, expected, position = language_model.Subwords(ranks), [], 0
+    subwords, expected, end = language_model.Subwords(ranks), [], language_model.END
     for text in [text for _, text, *_ in corpus] + [""]:
-        words = text.lower().encode().split()
-        for at in range(len(words) + 1):
-            if position % language_model.SPAN == 0:
-                ids = [*subwords(words[at:])[0], *[language_model.END] * (language_model.WINDOW + 1)]
-                expected.append(ids[:language_model.WINDOW + 1])
-            position += 1
+        ids = [end, *subwords(text.lower().encode().split())[0], end]
+        for at in range(0, len(ids) - 1, language_model.WINDOW):
+            expected.append((ids[at:] + [end] * language_model.WINDOW)[:language_model.WINDOW + 1])
     assert windows.tolist() == expected
+    follows = language_model.subword_contexts(spark.createDataFrame([(bytearray(b"".join(found)),)], "ids binary"),
+                                              np.zeros(language_model.SUBWORDS, int), 1)
+    assert follows[:, 0].tolist() == np.bincount(windows[:, 1:].ravel(), minlength=language_model.SUBWORDS).tolist()
     assert language_model.training_windows(docs.limit(0), ranks).count() == 0
