@@ -187,6 +187,39 @@ def test_splices_meet_the_next_document(spark, corpus):
     assert embedding.splice_fingerprints(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("most", [5, 40, 51, 56, 70])
+def test_no_link_between_fingerprints_is_missed(most):
+    rng = np.random.default_rng(most)
+    prints = list(rng.integers(0, 2, (40, embedding.BITS), np.uint8))
+    for i in range(400):  # chains whose members are just near enough to the last one, or just not
+        changed = prints[-40].copy()
+        changed[rng.choice(embedding.BITS, most + int(rng.random() < 0.2), replace=False)] ^= 1
+        prints.append(changed)
+    bits = np.array(prints)[rng.permutation(len(prints))]
+    near = (bits[:, None] != bits[None]).sum(axis=2) <= most
+    expected = np.arange(len(bits))
+    while ((lower := np.where(near, expected, len(bits)).min(axis=1)) != expected).any():
+        expected = lower
+    assert 40 < len(set(expected.tolist())) < 200
+    assert embedding.groups_within(np.packbits(bits, axis=1), most).tolist() == expected.tolist()
+
+
+def test_near_duplicates_at_the_threshold_share_a_group(spark):
+    rng = np.random.default_rng(3)
+    own = rng.integers(0, 2, (200, embedding.BITS), np.uint8)
+    near, apart = own.copy(), own.copy()
+    for i in range(len(own)):
+        near[i, rng.choice(embedding.BITS, 51, replace=False)] ^= 1  # 0.8008 alike
+        apart[i, rng.choice(embedding.BITS, 140, replace=False)] ^= 1
+    rows = [(1000 * k + i, bytearray(row.tobytes())) for k, bits in enumerate((own, near, apart))
+            for i, row in enumerate(np.packbits(bits, axis=1))] + [(5000, bytearray(np.packbits(near[7]).tobytes())), (None, bytearray(64))]
+    found = {bytes(r.fingerprint): r.group_id for r in embedding.near_duplicates(
+        spark.createDataFrame(rows, "doc_id bigint, fingerprint binary")).collect()}
+    assert len(found) == 600
+    assert all(found[bytes(row)] == (i % 1000 if i < 2000 else i) for i, row in rows[:600])
+    assert embedding.near_duplicates(spark.createDataFrame([], "doc_id bigint, fingerprint binary")).count() == 0
+
+
 def test_benchmark_items_are_found(spark, corpus):
     rng = random.Random(8)
     items = [(i, prose(rng, "xx", 30)) for i in range(8)] + [(50, None), (51, "a b")]
