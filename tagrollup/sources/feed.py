@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import numbers, text, time
+from ..session import stored
 
 TOO_FEW_FIELDS = "too_few_fields"
 BAD_EPOCH = "bad_epoch"
@@ -113,6 +114,10 @@ def parse_outcomes(feed: DataFrame) -> DataFrame:
 
 
 def split_feed(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Both halves of one classification: (parsed rows, quarantined lines)."""
-    classified = classify_feed(feed)
-    return _typed(classified), _quarantined(classified)
+    """Both halves of one classification: (parsed rows, quarantined lines).
+
+    The feed is read and parsed once, here; both halves read the outcome from the shared scratch folder.
+    """
+    line = F.when(F.col("reason").isNotNull(), F.col("line")).alias("line")
+    outcome = stored(classify_feed(feed).select("line_id", "file_name", "received_at", "line_no", line, "reason", *_VALUES[1:]))
+    return _typed(outcome), _quarantined(outcome)

@@ -153,3 +153,21 @@ def test_every_64_bit_epoch_is_parsed_or_quarantined(spark):
     parsed, bad = feed.split_feed(lines)
     assert sorted(r.line_id for r in parsed.where("date is not null").select("line_id").collect()) == [0, 4]
     assert {(r.line_id, r.reason) for r in bad.collect()} == {(i, "bad_epoch") for i in (1, 2, 3)}
+
+
+def test_both_halves_of_a_feed_come_from_one_reading(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    # Made-up lines; every third one is malformed.
+    rows = [(i, "a/f", i, f"s{i},c,1577836800000,1.5,2,1,{'x' if i % 3 == 0 else 4}") for i in range(30)]
+    lines = spark.createDataFrame(rows, "line_id long, file_name string, line_no int, line string")
+    lines = lines.mapInPandas(counted, lines.schema).selectExpr("*", "timestamp '2020-01-02' as received_at")
+    parsed, bad = feed.split_feed(lines)
+    assert sorted(r.source for r in parsed.collect()) == sorted(f"s{i}" for i in range(30) if i % 3)
+    assert {r.line_id: r.line for r in bad.collect()} == {row[0]: row[3] for row in rows if row[0] % 3 == 0}
+    assert read.value == len(rows)
