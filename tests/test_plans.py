@@ -94,3 +94,17 @@ def test_store_reads_of_a_period_open_only_its_days(spark, data_root, scratch):
     period = Period.parse("2025-11-01T00:00+01:00", "2025-11-03T00:00+01:00")
     plan = _plan(store.read(spark, period))
     assert "PartitionFilters: [isnotnull(day" in plan
+
+
+def test_latest_versions_sort_only_shuffled_parts(spark, data_root):
+    plan = _plan(queries.latest_feed_facts(spark, f"{data_root}/sf0.001"))
+    above, below = plan.rsplit("Exchange", 1)
+    assert "Sort" in above and "Sort" not in below and "WindowGroupLimit" not in below
+    assert "Exchange" not in above
+
+
+def test_shuffles_start_from_many_parts_whatever_the_session_says(spark, data_root):
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+    for name in ("latest_feed_facts", "feed_file_summary"):
+        plan = _plan(getattr(queries, name)(spark, f"{data_root}/sf0.001"))
+        assert ", 200)" in plan[plan.index("hashpartitioning"):].splitlines()[0], name
